@@ -319,3 +319,39 @@ def monthly_state_pivot(
         *[money_sum(F.when(F.col("_month") == m, F.col(AMOUNT))).alias(m) for m in months],
         money_sum(F.col(AMOUNT)).alias("total"),
     )
+
+
+def industry_sector_rollup(typed_lines: DataFrame) -> DataFrame:
+    """Lines and dollars per six-digit industry, three-digit subsector, two-digit sector and total.
+
+    A line has a code when its typed NAICSCode is a whole number from 100000 to 999999.
+    One rollup over (sector, subsector, industry) computes every level in one scan; the
+    groups that uncoded lines form below the total are dropped.
+    """
+    code = F.col("NAICSCode")
+    coded = code.isNotNull() & ~F.isnan(code) & (code == F.floor(code)) & code.between(100000, 999999)
+    digits = F.when(coded, code.cast("bigint").cast("string"))
+    lines = typed_lines.select(
+        F.substring(digits, 1, 2).alias("sector"),
+        F.substring(digits, 1, 3).alias("subsector"),
+        digits.alias("industry"),
+        F.col(AMOUNT),
+    )
+    g = lines.rollup("sector", "subsector", "industry").agg(
+        F.count(F.lit(1)).alias("loan_count"),
+        money_sum(F.col(AMOUNT)).alias("approved_total"),
+        F.grouping_id().alias("_gid"),
+    )
+    level = (
+        F.when(F.col("_gid") == 0, F.lit("industry"))
+        .when(F.col("_gid") == 1, F.lit("subsector"))
+        .when(F.col("_gid") == 3, F.lit("sector"))
+        .otherwise(F.lit("total"))
+    )
+    code_text = (
+        F.when(F.col("_gid") == 0, F.col("industry"))
+        .when(F.col("_gid") == 1, F.col("subsector"))
+        .when(F.col("_gid") == 3, F.col("sector"))
+    )
+    out = g.select(level.alias("level"), code_text.alias("code"), "loan_count", "approved_total")
+    return out.where((F.col("level") == "total") | F.col("code").isNotNull())
