@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,3 +141,21 @@ def duplicate_loan_lines(raw_lines: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .select("file_id", "LoanNumber", "copies")
     )
+
+
+@F.pandas_udf(T.StringType())
+def casefold(texts: pd.Series) -> pd.Series:
+    """Full Unicode case folding (small helper over the lookup's titles)."""
+    return texts.str.casefold()
+
+
+def title_search(raw_lookup: DataFrame, phrase: str) -> DataFrame:
+    """Lookup rows (raw texts) whose title contains `phrase`, both case-folded.
+
+    Blanks, punctuation and accents compare as they are; NULL titles never match and an
+    empty phrase matches every title.
+    """
+    folded = phrase.casefold()
+    return raw_lookup.where(F.col("NAICS_Title").isNotNull()).where(
+        F.instr(casefold(F.col("NAICS_Title")), folded) > 0 if folded else F.lit(True)
+    ).select("NAICS_code", "NAICS_Title")

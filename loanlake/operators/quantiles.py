@@ -71,7 +71,9 @@ def exact_group_median(df: DataFrame, group: str, value: str, partitions: int |
     lo = F.floor((F.col("n") + 1) / 2)
     hi = F.ceil((F.col("n") + 1) / 2)
     middle = joined.where((F.col("rank") == lo) | (F.col("rank") == hi))
-    return middle.groupBy("g").agg(F.first("n").alias("n"), F.avg("v").alias("median")).withColumnRenamed("g", group)
+    return middle.groupBy("g").agg(
+        F.first("n").alias("n"), ((F.min("v") + F.max("v")) / 2).alias("median")
+    ).withColumnRenamed("g", group)
 
 
 def median_loan_by_industry(enriched: DataFrame) -> DataFrame:

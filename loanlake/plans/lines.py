@@ -72,3 +72,8 @@ def unmatched_industry_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_loan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.duplicate_loan_lines(loan_lines(spark, tables_dir))
+
+
+def industry_title_search(spark: SparkSession, tables_dir: str, phrase: str = "Care") -> DataFrame:
+    """Lookup rows whose title contains the phrase, compared after full Unicode case folding."""
+    return Q.title_search(lookup_rows(spark, tables_dir), phrase)
