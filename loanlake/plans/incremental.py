@@ -2,12 +2,15 @@
 
 State lives in one folder: `contributions/` holds each counted file's per-title measures
 (one partition per file; its presence records the file as counted) and `breakdown/` the
-maintained table. Adding a file writes only its own partition, so adding it again, or
-retrying after a failure, changes nothing.
+maintained table, one version folder per call (`v=<time>-<id>`), so a table handed out
+earlier is never overwritten under its reader. Adding a file writes only its own
+partition, so adding it again, or retrying after a failure, changes nothing.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -59,8 +62,9 @@ def add_files(spark: SparkSession, state_dir: str, enriched: DataFrame, file_ids
             F.sum("jobs_total").cast("bigint").alias("jobs_total"),
         )
     )
-    table.write.mode("overwrite").parquet(f"{state_dir}/breakdown")
-    return spark.read.parquet(f"{state_dir}/breakdown")
+    version = f"{state_dir}/breakdown/v={int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    table.write.mode("overwrite").parquet(version)
+    return spark.read.parquet(version)
 
 
 def industry_breakdown_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,11 +117,12 @@ def backfill(
     lake: str,
     batch_ids: Iterable[int] | None = None,
 ) -> list[int]:
-    """Load the chosen batches (default all 0 to 12) from all their files, in one job.
+    """Load the chosen batches (default: every batch of the manifest, 0 to 12 for the
+    program) from all their files, in one job.
 
     Unknown batch ids fail before anything is written. Rerunning gives the same lake.
     """
-    wanted = check_batches(manifest, PROGRAM_BATCHES if batch_ids is None else batch_ids)
+    wanted = check_batches(manifest, known_batches(manifest) if batch_ids is None else batch_ids)
     files = manifest.where(F.col("batch_id").isin(wanted))
     L.publish_batches(enriched_files(spark, landing_root, files, lookup_path), lake, wanted)
     return wanted

@@ -99,7 +99,7 @@ per_loan AS (
   SELECT name_key, zip5, "LoanNumber",
          max(CASE WHEN "ProcessingMethod" = 'RD1' THEN 1 ELSE 0 END) AS first,
          max(CASE WHEN "ProcessingMethod" = 'RD2' THEN 1 ELSE 0 END) AS second,
-         arg_max(amount, (released_at, file_id, COALESCE(amount, -1e308))) AS amount
+         arg_max_null(amount, (released_at, file_id, COALESCE(amount, -1e308))) AS amount
   FROM i GROUP BY 1, 2, 3)
 SELECT name_key, zip5, CAST(sum(first) AS BIGINT) AS first_loans, CAST(sum(second) AS BIGINT) AS second_loans,
        {sql_money_sum('amount')} AS approved_total

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,12 +68,22 @@ def test_state_shares_sum_to_one(spark, small_dir):
     assert all(r.s is None or abs(r.s - 1.0) < 1e-9 for r in sums)
 
 
+def plan_text(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
 def test_flagship_plan_broadcasts_and_prunes(spark, small_dir):
-    plan = P.industry_breakdown(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(P.industry_breakdown(spark, small_dir))
     assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    assert "ReadSchema: struct<CurrentApprovalAmount:string,JobsReported:string,NAICSCode:string,ForgivenessAmount:string>" in (
-        P.industry_breakdown(spark, small_dir)._jdf.queryExecution().explainString(
-            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-        )
-    )
+    assert "ReadSchema: struct<CurrentApprovalAmount:string,JobsReported:string,NAICSCode:string,ForgivenessAmount:string>" in plan
+
+
+def test_overview_is_one_scan(spark, small_dir):
+    plan = plan_text(P.category_overview(spark, small_dir))
+    assert plan.count(") Scan parquet") == 2  # the loan lines once, the lookup once
+    assert "Expand" in plan
