@@ -88,18 +88,20 @@ def industry_filter(table: DataFrame, titles: Iterable[str]) -> DataFrame:
 def lender_league_table(enriched: DataFrame, top: int = 25) -> DataFrame:
     """Servicing lenders ranked by approved dollars: every lender with rank <= top.
 
-    The cut-off is the top-th largest total, found by a distributed top-k and applied as a
-    scalar subquery; only the few surviving lenders are ranked in one window.
+    One aggregation per lender (the NULL name included, for the grand total) feeds
+    everything else: the cut-off is the top-th largest total, found by a distributed top-k
+    and applied as a scalar subquery, and only the few surviving lenders are ranked in one
+    window. The subqueries reuse the aggregation's shuffle.
     """
-    named = enriched.where(F.col("ServicingLenderName").isNotNull())
-    per_lender = named.groupBy("ServicingLenderName").agg(
+    per_lender = enriched.groupBy("ServicingLenderName").agg(
         F.count(F.lit(1)).alias("loan_count"), F.sum(cents(F.col(AMOUNT))).alias("_cents")
     )
-    ranked_part = per_lender.where(F.col("_cents").isNotNull())
+    grand = per_lender.select(F.sum("_cents")).scalar()
+    named = per_lender.where(F.col("ServicingLenderName").isNotNull())
+    ranked_part = named.where(F.col("_cents").isNotNull())
     cutoff = ranked_part.orderBy(F.col("_cents").desc()).limit(top).select(F.min("_cents")).scalar()
     known = ranked_part.select(F.count(F.lit(1))).scalar()
-    grand = enriched.select(F.sum(cents(F.col(AMOUNT)))).scalar()
-    kept = per_lender.where((F.col("_cents") >= cutoff) | (F.col("_cents").isNull() & (known < top)))
+    kept = named.where((F.col("_cents") >= cutoff) | (F.col("_cents").isNull() & (known < top)))
     w = Window.orderBy(F.col("_cents").desc_nulls_last())
     return kept.select(
         "ServicingLenderName",
