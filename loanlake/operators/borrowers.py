@@ -103,28 +103,37 @@ def near_duplicate_names(typed_lines: DataFrame, threshold: float = 0.8) -> Data
     """Pairs of distinct names in one postal area whose 3-gram sets have Jaccard >= threshold.
 
     Exact, by prefix filtering: order each name's 3-grams by global frequency (rarest
-    first); two sets with Jaccard >= t must share a gram among the first
+    first, ties by the gram); two sets with Jaccard >= t must share a gram among the first
     |x| - ceil(t * |x|) + 1 of either. Candidate pairs come from a join on (zip5, prefix
-    gram) and are verified with the exact Jaccard, so no true pair is missed and common
-    grams never generate candidates.
+    gram), so common grams never generate candidates, and every candidate is verified with
+    the exact Jaccard, so no true pair is missed. The per-name table (distinct names,
+    far fewer than lines) is checkpointed once and feeds both sides of the join.
     """
     names = with_identity(typed_lines).select("zip5", "name_key").distinct()
-    grams = names.withColumn("grams", name_trigrams(F.col("name_key"))).where(F.size("grams") > 0)
-    exploded = grams.select("zip5", "name_key", F.explode("grams").alias("gram"))
+    long_enough = names.where(F.length("name_key") >= 3)
+    exploded = long_enough.select(
+        "zip5",
+        "name_key",
+        F.explode(name_trigrams(F.col("name_key"))).alias("gram"),
+    )
     freq = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("f"))
-    ranked = exploded.join(freq, "gram").groupBy("zip5", "name_key").agg(
-        F.array_sort(F.collect_list(F.struct("f", "gram"))).alias("ordered")
+    ordered = (
+        exploded.join(freq, "gram")
+        .groupBy("zip5", "name_key")
+        .agg(F.array_sort(F.collect_list(F.struct("f", "gram"))).alias("_ordered"))
     )
-    n = F.size("ordered")
-    prefix_len = n - F.ceil(F.lit(threshold) * n) + 1
-    prefixes = ranked.select(
+    n = F.size("_ordered")
+    per_name = ordered.select(
         "zip5",
         "name_key",
         n.alias("size"),
-        F.explode(F.slice("ordered", F.lit(1), prefix_len)).alias("p"),
-    ).select("zip5", "name_key", "size", F.col("p.gram").alias("gram"))
-    a = prefixes.alias("a")
-    b = prefixes.alias("b")
+        F.transform("_ordered", lambda x: x["gram"]).alias("grams"),
+        F.transform(F.slice("_ordered", F.lit(1), n - F.ceil(F.lit(threshold) * n) + 1), lambda x: x["gram"]).alias(
+            "prefix"
+        ),
+    ).checkpoint()
+    side = per_name.select("zip5", "name_key", "size", "grams", F.explode("prefix").alias("gram"))
+    a, b = side.alias("a"), side.alias("b")
     cand = (
         a.join(b, (F.col("a.zip5") == F.col("b.zip5")) & (F.col("a.gram") == F.col("b.gram")))
         .where(
@@ -132,19 +141,19 @@ def near_duplicate_names(typed_lines: DataFrame, threshold: float = 0.8) -> Data
             & (F.col("b.size") >= F.lit(threshold) * F.col("a.size"))
             & (F.col("a.size") >= F.lit(threshold) * F.col("b.size"))
         )
-        .select(F.col("a.zip5").alias("zip5"), F.col("a.name_key").alias("name_a"), F.col("b.name_key").alias("name_b"))
-        .distinct()
-    )
-    ga = grams.select(F.col("zip5").alias("za"), F.col("name_key").alias("na"), F.col("grams").alias("ga"))
-    gb = grams.select(F.col("zip5").alias("zb"), F.col("name_key").alias("nb"), F.col("grams").alias("gb"))
-    scored = (
-        cand.join(ga, (cand["zip5"] == ga["za"]) & (cand["name_a"] == ga["na"]))
-        .join(gb, (cand["zip5"] == gb["zb"]) & (cand["name_b"] == gb["nb"]))
         .select(
-            "zip5",
-            "name_a",
-            "name_b",
-            (F.size(F.array_intersect("ga", "gb")) / F.size(F.array_union("ga", "gb"))).alias("similarity"),
+            F.col("a.zip5").alias("zip5"),
+            F.col("a.name_key").alias("name_a"),
+            F.col("b.name_key").alias("name_b"),
+            F.col("a.grams").alias("ga"),
+            F.col("b.grams").alias("gb"),
         )
+        .dropDuplicates(["zip5", "name_a", "name_b"])
+    )
+    scored = cand.select(
+        "zip5",
+        "name_a",
+        "name_b",
+        (F.size(F.array_intersect("ga", "gb")) / F.size(F.array_union("ga", "gb"))).alias("similarity"),
     )
     return scored.where(F.col("similarity") >= threshold)

@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from loanlake.operators.lake import DATA_FILE_PATTERN
 
 
+# Rows per file of the clustered copy: about half a gigabyte of enriched rows in Parquet.
+ROWS_PER_FILE = 4_000_000
+
+
 def quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -60,17 +64,19 @@ def build_clustered_table(
     target_table: str,
     files: int | None = None,
     keys: tuple[str, str] = ("NAICS_Title", "LoanNumber"),
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> str:
     """Build or replace the managed clustered copy of `source_table` and its file index.
 
-    `files` sets how many range partitions (and so files) the copy gets; by default the
-    session's shuffle partition count. The copy is a full rebuild: batches added to the
-    source later appear only after the next build.
+    `files` sets how many range partitions (and so files) the copy gets; by default one
+    per `rows_per_file` source rows (counted from Parquet footers), so file size stays the
+    same as the lake grows. The copy is a full rebuild: batches added to the source later
+    appear only after the next build.
     """
     if target_table == source_table:
         raise ValueError("the clustered copy cannot replace its own source")
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = spark.table(source_table)
+    n = files or max(1, -(-rows.count() // rows_per_file))
     clustered = rows.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(
         *[F.col(k).asc_nulls_first() for k in keys]
     )
