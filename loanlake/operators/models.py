@@ -66,9 +66,18 @@ def closed_loans(features: DataFrame) -> DataFrame:
     )
 
 
-def fit_forgiveness(features: DataFrame) -> PipelineModel:
-    """Train on closed loans: forgiven (paid in full) against charged off."""
-    return _forgiveness_pipeline().fit(closed_loans(features))
+def fit_forgiveness(features: DataFrame, model_dir: str | None = None) -> PipelineModel:
+    """Train on closed loans: forgiven (paid in full) against charged off.
+
+    With `model_dir`, the fitted pipeline is saved there and the saved copy is returned.
+    The saved copy carries no training summary, which holds the session and cannot be
+    shipped to executors once the session has observed metrics.
+    """
+    model = _forgiveness_pipeline().fit(closed_loans(features))
+    if model_dir is None:
+        return model
+    model.write().overwrite().save(model_dir)
+    return PipelineModel.load(model_dir)
 
 
 def score_open_loans(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from loanlake.operators import models as M
 from loanlake.operators.enrich import bounded_broadcast
 from loanlake.plans.loans import current_state
+from loanlake.session import fresh_dir
 from loanlake.sources.raw import loan_lines, type_loan_lines, typed_lookup
 
 
 def forgiveness_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every open loan (current state) with a model trained on closed loans."""
     features = M.forgiveness_features(current_state(spark, tables_dir)).checkpoint()
-    model = M.fit_forgiveness(features)
+    model = M.fit_forgiveness(features, fresh_dir(spark, "forgiveness-model"))
     return M.score_open_loans(model, features)
 
 
