@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.operators.enrich import bounded_broadcast, enrich
+from loanlake.operators.reports import cents, dollars
 from loanlake.schemas import ENRICHED_COLUMNS, LOAN_COLUMNS
 from loanlake.sources.raw import type_loan_lines
 
@@ -152,3 +153,48 @@ def approval_amount_changes(current: DataFrame) -> DataFrame:
         F.col("CurrentApprovalAmount").alias("current_amount"),
         (F.col("CurrentApprovalAmount") - F.col("InitialApprovalAmount")).alias("change"),
     )
+
+
+def correction_impact_by_industry(raw_lines: DataFrame, manifest: DataFrame, typed_lookup: DataFrame) -> DataFrame:
+    """Dollars that correction files moved, per industry of the corrected line.
+
+    Each loan of a correction file is compared with the same loan in the original file it
+    replaces (one line per file and loan, by the conflict rule). The industry is the
+    smallest lookup title of the corrected line's code (NULL when it has none). Per title:
+    restated loans, loans new in the correction, approved dollars before and after, and the
+    change, all summed as whole cents.
+    """
+    fixes = bounded_broadcast(
+        manifest.where(F.col("kind") == "correction").select(
+            F.col("file_id").alias("c_file"), F.col("replaces_file_id").alias("o_file")
+        )
+    )
+    picked = type_loan_lines(one_line_per_file(raw_lines)).select("file_id", "LoanNumber", "NAICSCode", "CurrentApprovalAmount")
+    new = picked.join(fixes, picked["file_id"] == fixes["c_file"]).select(
+        "o_file", "LoanNumber", "NAICSCode", F.col("CurrentApprovalAmount").alias("new_amount")
+    )
+    old = picked.select(
+        F.col("file_id").alias("o_id"), F.col("LoanNumber").alias("o_loan"), F.col("CurrentApprovalAmount").alias("old_amount")
+    )
+    titles = bounded_broadcast(
+        typed_lookup.where(F.col("NAICS_code").isNotNull())
+        .groupBy(F.col("NAICS_code").alias("_code"))
+        .agg(F.min("NAICS_Title").alias("NAICS_Title"))
+    )
+    paired = new.join(old, (new["o_file"] == old["o_id"]) & (new["LoanNumber"] == old["o_loan"]), "left").join(
+        titles, F.col("NAICSCode") == titles["_code"], "left"
+    )
+    g = paired.groupBy("NAICS_Title").agg(
+        F.count(F.when(F.col("o_id").isNotNull(), 1)).alias("restated_loans"),
+        F.count(F.when(F.col("o_id").isNull(), 1)).alias("new_loans"),
+        F.sum(cents(F.col("old_amount"))).alias("_old"),
+        F.sum(cents(F.col("new_amount"))).alias("_new"),
+    )
+    return g.select(
+        "NAICS_Title",
+        "restated_loans",
+        "new_loans",
+        dollars(F.col("_old")).alias("original_total"),
+        dollars(F.col("_new")).alias("corrected_total"),
+        dollars(F.coalesce(F.col("_new"), F.lit(0)) - F.coalesce(F.col("_old"), F.lit(0))).alias("change"),
+    )

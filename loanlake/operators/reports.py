@@ -357,3 +357,44 @@ def industry_sector_rollup(typed_lines: DataFrame) -> DataFrame:
     )
     out = g.select(level.alias("level"), code_text.alias("code"), "loan_count", "approved_total")
     return out.where((F.col("level") == "total") | F.col("code").isNotNull())
+
+
+def lender_concentration(enriched: DataFrame, top: int = 5) -> DataFrame:
+    """How concentrated each borrower state's money is among its servicing lenders.
+
+    Per state (NULL a state of its own): loans, approved dollars, named lenders, the
+    dollars and share held by the `top` largest lenders (ties at the cut included) and the
+    Herfindahl index of lender shares. Lender totals are whole cents and the index is
+    summed from squared cents in 38-digit decimals, so every figure is exact before the
+    final division. Ranking runs per state over already aggregated lender rows.
+    """
+    pairs = enriched.groupBy("BorrowerState", "ServicingLenderName").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(cents(F.col(AMOUNT))).alias("_c")
+    )
+    by_state = Window.partitionBy("BorrowerState")
+    ranked = pairs.withColumn(
+        "_rank",
+        F.when(
+            F.col("ServicingLenderName").isNotNull() & F.col("_c").isNotNull(),
+            F.rank().over(by_state.orderBy(F.col("ServicingLenderName").isNull(), F.col("_c").desc_nulls_last())),
+        ),
+    )
+    named = F.col("ServicingLenderName").isNotNull()
+    squared = F.col("_c").cast("decimal(38,0)") * F.col("_c").cast("decimal(38,0)")
+    g = ranked.groupBy("BorrowerState").agg(
+        F.sum("n").cast("bigint").alias("loan_count"),
+        F.sum("_c").alias("_total"),
+        F.count(F.when(named, 1)).alias("lenders"),
+        F.sum(F.when(F.col("_rank") <= top, F.col("_c"))).alias("_top"),
+        F.sum(F.when(named, squared)).alias("_sq"),
+    )
+    total = F.col("_total").cast("double")
+    return g.select(
+        "BorrowerState",
+        "loan_count",
+        dollars(F.col("_total")).alias("approved_total"),
+        "lenders",
+        dollars(F.col("_top")).alias("top_lenders_total"),
+        F.when(F.col("_total") != 0, F.col("_top").cast("double") / total).alias("top_lenders_share"),
+        F.when(F.col("_total") != 0, F.col("_sq").cast("double") / (total * total)).alias("herfindahl"),
+    )

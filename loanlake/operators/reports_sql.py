@@ -178,3 +178,25 @@ SELECT "BorrowerState",
 FROM d WHERE m IN ({", ".join(f"'{m}'" for m in _months)})
 GROUP BY 1"""
 )
+
+LENDER_CONCENTRATION_SQL = with_enriched(
+    f"""
+, pairs AS (
+  SELECT "BorrowerState", "ServicingLenderName", count(*) AS n, SUM({sql_cents('CurrentApprovalAmount')}) AS c
+  FROM enriched GROUP BY 1, 2),
+ranked AS (
+  SELECT *, CASE WHEN "ServicingLenderName" IS NOT NULL AND c IS NOT NULL
+                 THEN rank() OVER (PARTITION BY "BorrowerState" ORDER BY "ServicingLenderName" IS NULL, c DESC NULLS LAST) END AS rnk
+  FROM pairs),
+g AS (
+  SELECT "BorrowerState", CAST(sum(n) AS BIGINT) AS loan_count, sum(c) AS total,
+         count(*) FILTER (WHERE "ServicingLenderName" IS NOT NULL) AS lenders,
+         sum(c) FILTER (WHERE rnk <= 5) AS top,
+         sum(CAST(c AS DECIMAL(38,0)) * CAST(c AS DECIMAL(38,0))) FILTER (WHERE "ServicingLenderName" IS NOT NULL) AS sq
+  FROM ranked GROUP BY 1)
+SELECT "BorrowerState", loan_count, CAST(total AS DOUBLE) / 100.0::DOUBLE AS approved_total, lenders,
+       CAST(top AS DOUBLE) / 100.0::DOUBLE AS top_lenders_total,
+       CASE WHEN total <> 0 THEN CAST(top AS DOUBLE) / CAST(total AS DOUBLE) END AS top_lenders_share,
+       CASE WHEN total <> 0 THEN CAST(sq AS DOUBLE) / (CAST(total AS DOUBLE) * CAST(total AS DOUBLE)) END AS herfindahl
+FROM g"""
+)

@@ -70,3 +70,9 @@ def cost_per_job_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_amount_quantiles_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Qn.approx_amount_quantiles(enriched_rows(spark, tables_dir))
+
+
+def correction_impact_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.correction_impact_by_industry(
+        loan_lines(spark, tables_dir), loan_manifest(spark, tables_dir), typed_lookup(spark, tables_dir)
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from loanlake.reference_sql import ENRICHED_SQL, sql_money_sum, sql_typed
+from loanlake.reference_sql import ENRICHED_SQL, sql_cents, sql_money_sum, sql_typed
 from loanlake.schemas import ENRICHED_COLUMNS, LOAN_COLUMNS, LOAN_FIELDS
 
 _line_desc = ", ".join(f'c.r_{i} DESC NULLS LAST' for i, _ in enumerate(LOAN_COLUMNS))
@@ -131,3 +131,24 @@ COST_PER_JOB_OUTLIERS_SQL = (
 SELECT c."LoanNumber", c."NAICS_Title", c.v AS dollars_per_job, m.median AS title_median
 FROM c JOIN m ON c."NAICS_Title" IS NOT DISTINCT FROM m."NAICS_Title" WHERE c.v > 10 * m.median"""
 )
+
+CORRECTION_IMPACT_BY_INDUSTRY_SQL = f"""
+WITH {_PICKED},
+typed_picked AS (
+  SELECT file_id, "LoanNumber", {sql_typed('NAICSCode', 'double')} AS code,
+         {sql_typed('CurrentApprovalAmount', 'double')} AS amount
+  FROM picked),
+fixes AS (SELECT file_id AS c_file, replaces_file_id AS o_file FROM loan_files WHERE kind = 'correction'),
+titles AS (
+  SELECT {sql_typed('NAICS_code', 'double')} AS code, min({sql_typed('NAICS_Title', 'string')}) AS "NAICS_Title"
+  FROM naics_titles WHERE {sql_typed('NAICS_code', 'double')} IS NOT NULL GROUP BY 1),
+pairs AS (
+  SELECT t."NAICS_Title", o.file_id IS NOT NULL AS restated, {sql_cents('o.amount')} AS old_c, {sql_cents('n.amount')} AS new_c
+  FROM fixes x JOIN typed_picked n ON n.file_id = x.c_file
+  LEFT JOIN typed_picked o ON o.file_id = x.o_file AND o."LoanNumber" = n."LoanNumber"
+  LEFT JOIN titles t ON n.code = t.code)
+SELECT "NAICS_Title", count(*) FILTER (WHERE restated) AS restated_loans, count(*) FILTER (WHERE NOT restated) AS new_loans,
+       CAST(sum(old_c) AS DOUBLE) / 100.0::DOUBLE AS original_total,
+       CAST(sum(new_c) AS DOUBLE) / 100.0::DOUBLE AS corrected_total,
+       CAST(COALESCE(sum(new_c), 0) - COALESCE(sum(old_c), 0) AS DOUBLE) / 100.0::DOUBLE AS change
+FROM pairs GROUP BY 1"""

@@ -99,3 +99,7 @@ def jobs_cost_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_state_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.monthly_state_pivot(enriched_rows(spark, tables_dir))
+
+
+def lender_concentration(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
+    return R.lender_concentration(enriched_rows(spark, tables_dir), top)

@@ -26,6 +26,7 @@ ORACLE_JOBS = [
     ("median_loan_by_industry", loans.median_loan_by_industry, loans_sql.MEDIAN_LOAN_BY_INDUSTRY_SQL),
     ("cost_per_job_outliers", loans.cost_per_job_outliers, loans_sql.COST_PER_JOB_OUTLIERS_SQL),
     ("bad_line_quarantine", quality.bad_line_quarantine, lines_sql.BAD_LINE_QUARANTINE_SQL),
+    ("correction_impact_by_industry", loans.correction_impact_by_industry, loans_sql.CORRECTION_IMPACT_BY_INDUSTRY_SQL),
 ]
 
 

@@ -32,6 +32,7 @@ REPORTS = [
     "lender_transfers",
     "jobs_cost_by_industry",
     "monthly_state_pivot",
+    "lender_concentration",
 ]
 
 
