@@ -32,36 +32,46 @@ def with_release(raw_lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return raw_lines.join(files, raw_lines["file_id"] == files["_fid"]).drop("_fid")
 
 
-def _latest_first() -> list[Column]:
-    return [F.col("released_at").desc(), F.col("file_id").desc(), F.col("_line").desc()]
+def current_lines(raw_lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per LoanNumber, the winning raw line: latest file, then greatest line (copies alike).
 
-
-def current_state_candidates(raw_lines: DataFrame, manifest: DataFrame, typed_lookup: DataFrame) -> DataFrame:
-    """Enriched rows of the given lines with release time and the raw line key."""
-    lines = with_release(raw_lines, manifest).withColumn("_line", raw_line_key())
-    return enrich(type_loan_lines(lines), typed_lookup, keep=["file_id", "released_at", "_line"])
+    Only the raw lines are shuffled by LoanNumber; typing and the lookup join happen after
+    the winner is known, on one row per loan.
+    """
+    lines = with_release(raw_lines, manifest)
+    w = Window.partitionBy("LoanNumber").orderBy(
+        F.col("released_at").desc(), F.col("file_id").desc(), raw_line_key().desc()
+    )
+    return lines.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") == 1).drop("_pos")
 
 
-def pick_current(candidates: DataFrame) -> DataFrame:
-    """One row per LoanNumber: latest file, then greatest line, then smallest title."""
-    w = Window.partitionBy("LoanNumber").orderBy(*_latest_first(), F.col("NAICS_Title").asc_nulls_first())
+def smallest_title_per_code(typed_lookup: DataFrame) -> DataFrame:
+    """One lookup row per code: its smallest title, a NULL title counting as smallest."""
     return (
-        candidates.withColumn("_pos", F.row_number().over(w))
-        .where(F.col("_pos") == 1)
-        .select(*ENRICHED_COLUMNS, F.col("file_id").alias("source_file_id"), "released_at")
+        typed_lookup.groupBy("NAICS_code")
+        .agg(F.min(F.struct(F.col("NAICS_Title").isNotNull().alias("titled"), "NAICS_Title")).alias("_t"))
+        .select("NAICS_code", F.col("_t.NAICS_Title").alias("NAICS_Title"))
     )
 
 
-def merge_current_state(state: DataFrame | None, candidates: DataFrame) -> DataFrame:
-    """Upsert newly delivered files into a current-state table.
+def current_state_rows(raw_lines: DataFrame, manifest: DataFrame, typed_lookup: DataFrame) -> DataFrame:
+    """Current-state rows (46 enriched columns, source_file_id, released_at) of the given lines."""
+    winners = type_loan_lines(current_lines(raw_lines, manifest))
+    rows = enrich(winners, smallest_title_per_code(typed_lookup), keep=["file_id", "released_at"])
+    return rows.select(*ENRICHED_COLUMNS, F.col("file_id").alias("source_file_id"), "released_at")
+
+
+def merge_current_state(state: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """Upsert current-state rows of newly delivered files into a current-state table.
 
     The newest file wins per loan; merging a file already merged changes nothing, because
     the same file yields the same winning row.
     """
-    fresh = pick_current(candidates)
     if state is None:
         return fresh
-    both = state.select(*STATE_COLUMNS).withColumn("_new", F.lit(0)).unionByName(fresh.withColumn("_new", F.lit(1)))
+    both = state.select(*STATE_COLUMNS).withColumn("_new", F.lit(0)).unionByName(
+        fresh.select(*STATE_COLUMNS).withColumn("_new", F.lit(1))
+    )
     w = Window.partitionBy("LoanNumber").orderBy(
         F.col("released_at").desc(), F.col("source_file_id").desc(), F.col("_new").desc()
     )

@@ -19,10 +19,7 @@ from loanlake.sources.raw import loan_lines, loan_manifest, typed_loan_lines, ty
 
 def current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-state rows of every loan from all delivered files (not persisted)."""
-    candidates = H.current_state_candidates(
-        loan_lines(spark, tables_dir), loan_manifest(spark, tables_dir), typed_lookup(spark, tables_dir)
-    )
-    return H.merge_current_state(None, candidates)
+    return H.current_state_rows(loan_lines(spark, tables_dir), loan_manifest(spark, tables_dir), typed_lookup(spark, tables_dir))
 
 
 def loan_current_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,12 +37,12 @@ def test_loan_jobs_match_reference_on_odd_rows(spark, odd_dir, name, job, sql):
 
 def test_file_by_file_merge_equals_all_at_once(spark, small_dir):
     raw, manifest, lookup = loan_lines(spark, small_dir), loan_manifest(spark, small_dir), typed_lookup(spark, small_dir)
-    all_at_once = H.merge_current_state(None, H.current_state_candidates(raw, manifest, lookup))
+    all_at_once = H.current_state_rows(raw, manifest, lookup)
     state = None
     for f in manifest.orderBy("released_at", "file_id").collect():
-        cand = H.current_state_candidates(raw.where(F.col("file_id") == f.file_id), manifest, lookup)
-        state = H.merge_current_state(state, cand).checkpoint()
-    remerged = H.merge_current_state(state, H.current_state_candidates(raw.where("file_id = 1"), manifest, lookup))
+        fresh = H.current_state_rows(raw.where(F.col("file_id") == f.file_id), manifest, lookup)
+        state = H.merge_current_state(state, fresh).checkpoint()
+    remerged = H.merge_current_state(state, H.current_state_rows(raw.where("file_id = 1"), manifest, lookup))
     expect = sorted(map(tuple, all_at_once.collect()), key=str)
     assert sorted(map(tuple, state.collect()), key=str) == expect
     assert sorted(map(tuple, remerged.collect()), key=str) == expect
