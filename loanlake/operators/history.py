@@ -112,6 +112,17 @@ def loan_status_history(raw_lines: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def correction_lines(raw_lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Lines of correction files and of the originals they replace; other files are skipped
+    by a broadcast semi-join on file_id before any shuffle."""
+    fixes = manifest.where(F.col("kind") == "correction")
+    involved = fixes.select(F.col("file_id").alias("_fid")).unionByName(
+        fixes.select(F.col("replaces_file_id").alias("_fid"))
+    ).distinct()
+    side = bounded_broadcast(involved)
+    return raw_lines.join(side, raw_lines["file_id"] == side["_fid"], "left_semi")
+
+
 def correction_diff(raw_lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per correction file and restated loan, the fields whose text changed from the original."""
     fixes = bounded_broadcast(
@@ -119,7 +130,7 @@ def correction_diff(raw_lines: DataFrame, manifest: DataFrame) -> DataFrame:
             F.col("file_id").alias("c_file"), F.col("replaces_file_id").alias("o_file")
         )
     )
-    picked = one_line_per_file(raw_lines)
+    picked = one_line_per_file(correction_lines(raw_lines, manifest))
     new = picked.join(fixes, picked["file_id"] == fixes["c_file"]).select(
         "c_file", "o_file", "LoanNumber", F.struct(*LOAN_COLUMNS).alias("new")
     )
@@ -179,7 +190,9 @@ def correction_impact_by_industry(raw_lines: DataFrame, manifest: DataFrame, typ
             F.col("file_id").alias("c_file"), F.col("replaces_file_id").alias("o_file")
         )
     )
-    picked = type_loan_lines(one_line_per_file(raw_lines)).select("file_id", "LoanNumber", "NAICSCode", "CurrentApprovalAmount")
+    picked = type_loan_lines(one_line_per_file(correction_lines(raw_lines, manifest))).select(
+        "file_id", "LoanNumber", "NAICSCode", "CurrentApprovalAmount"
+    )
     new = picked.join(fixes, picked["file_id"] == fixes["c_file"]).select(
         "o_file", "LoanNumber", "NAICSCode", F.col("CurrentApprovalAmount").alias("new_amount")
     )
