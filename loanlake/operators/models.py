@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.dates import parse_date
+from loanlake.session import fresh_dir
 
 CLOSED_STATUSES = ("PAID IN FULL", "CHARGED OFF")
 FORGIVEN_STATUS = "PAID IN FULL"
@@ -69,13 +70,13 @@ def closed_loans(features: DataFrame) -> DataFrame:
 def fit_forgiveness(features: DataFrame, model_dir: str | None = None) -> PipelineModel:
     """Train on closed loans: forgiven (paid in full) against charged off.
 
-    With `model_dir`, the fitted pipeline is saved there and the saved copy is returned.
-    The saved copy carries no training summary, which holds the session and cannot be
-    shipped to executors once the session has observed metrics.
+    The fitted pipeline is saved to `model_dir` (default: a new folder under the session's
+    checkpoint folder) and the saved copy is returned. The saved copy carries no training
+    summary, which holds the session and cannot be shipped to executors once the session
+    has observed metrics.
     """
     model = _forgiveness_pipeline().fit(closed_loans(features))
-    if model_dir is None:
-        return model
+    model_dir = model_dir or fresh_dir(features.sparkSession, "forgiveness-model")
     model.write().overwrite().save(model_dir)
     return PipelineModel.load(model_dir)
 

@@ -187,7 +187,7 @@ def test_forgiveness_model_learns_a_planted_signal(spark):
     )
     features = M.forgiveness_features(spark.createDataFrame(rows, cols))
     train, test = M.closed_loans(features).randomSplit([0.8, 0.2], seed=11)
-    model = M._forgiveness_pipeline().fit(train)
+    model = M.fit_forgiveness(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     assert auc > 0.8
     scored = M.score_open_loans(model, features)
