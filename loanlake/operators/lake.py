@@ -66,6 +66,17 @@ def read_lake(spark: SparkSession, lake: str, pattern: str = DATA_FILE_PATTERN)
     )
 
 
+def read_numbered_folders(spark: SparkSession, root: str, pattern: str = DATA_FILE_PATTERN) -> DataFrame:
+    """Data files in plain numbered batch folders (`<root>/<n>/part*.parquet`).
+
+    Folder names without `batch_id=` carry no partition column, so files are listed
+    recursively and batch_id is taken from each file's parent folder name.
+    """
+    rows = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).parquet(root)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]+)/[^/]+$", 1)
+    return rows.withColumn("batch_id", F.when(folder != "", folder.cast("int")))
+
+
 def union_batches(*batches: DataFrame) -> DataFrame:
     """All batches as one table, duplicates kept (UNION ALL by column name)."""
     out = batches[0]

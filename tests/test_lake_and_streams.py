@@ -220,3 +220,29 @@ def test_streaming_totals_equal_batch(spark, landing):
     S.industry_totals(spark, f"{root}/landing", manifest, codes, out, cp).awaitTermination()
     batch = industry_breakdown(I.enriched_files(spark, root, manifest, codes))
     assert sorted(map(tuple, spark.read.parquet(out).collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_numbered_folders_take_batch_from_folder(spark, landing):
+    root, manifest, codes = landing
+    out = tempfile.mkdtemp(prefix="numbered-")
+    rows = I.enriched_files(spark, root, manifest, codes)
+    for b in (0, 1):
+        rows.where(F.col("batch_id") == b).drop("file_id", "batch_id").write.parquet(f"{out}/{b}")
+    open(f"{out}/1/_SUCCESS", "w").close()
+    got = L.read_numbered_folders(spark, out)
+    assert sorted(r.batch_id for r in got.select("batch_id").collect()) == [0, 0, 0, 0, 1, 1, 1, 1]
+
+
+def test_stream_replays_an_uncommitted_batch_without_duplicates(spark, landing):
+    root, manifest, codes = landing
+    source = f"{root}/landing"
+    lake, cp = tempfile.mkdtemp() + "/lake", tempfile.mkdtemp() + "/cp"
+    S.ingest_to_lake(spark, source, manifest, codes, lake, cp).awaitTermination()
+    before = spark.read.parquet(lake).count()
+    # a stop after the lake write but before the checkpoint commit: drop the last commit
+    commits = sorted((p for p in os.listdir(f"{cp}/commits") if p.isdigit()), key=int)
+    os.remove(f"{cp}/commits/{commits[-1]}")
+    if os.path.exists(f"{cp}/commits/.{commits[-1]}.crc"):
+        os.remove(f"{cp}/commits/.{commits[-1]}.crc")
+    S.ingest_to_lake(spark, source, manifest, codes, lake, cp).awaitTermination()
+    assert spark.read.parquet(lake).count() == before == 8
