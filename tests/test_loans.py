@@ -17,7 +17,7 @@ from loanlake.plans import incremental, loans, loans_sql, models, quality, repor
 from loanlake.plans import lines_sql
 from loanlake.sources.raw import loan_lines, loan_manifest, typed_loan_lines, typed_lookup
 
-ORACLE_JOBS = [
+REFERENCE_JOBS = [
     ("loan_current_state_merge", loans.loan_current_state_merge, loans_sql.LOAN_CURRENT_STATE_MERGE_SQL),
     ("loan_status_history", loans.loan_status_history, loans_sql.LOAN_STATUS_HISTORY_SQL),
     ("correction_diff", loans.correction_diff, loans_sql.CORRECTION_DIFF_SQL),
@@ -30,7 +30,7 @@ ORACLE_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("name,job,sql", ORACLE_JOBS, ids=[j[0] for j in ORACLE_JOBS])
+@pytest.mark.parametrize("name,job,sql", REFERENCE_JOBS, ids=[j[0] for j in REFERENCE_JOBS])
 def test_loan_jobs_match_reference_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
 
