@@ -15,19 +15,35 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+# Settings the jobs are designed for on a cluster. Shuffle partitions start high and adaptive
+# execution coalesces them to the advisory size, so one setting serves small and huge runs;
+# skewed partitions (the hot industry code, the largest lender) are split; file splits stay
+# at a size an executor core reads comfortably. Pass them to the session builder or
+# spark-submit; the library itself does not change session settings.
+CLUSTER_CONF: dict[str, str] = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
-    """A local session configured like the cluster jobs expect (UTC, AQE, no UI)."""
+    """A local session with the cluster settings, sized for one machine (no UI)."""
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("loanlake")
+    for key, value in CLUSTER_CONF.items():
+        builder = builder.config(key, value)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("loanlake")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
+        builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
+        .config("spark.sql.files.maxPartitionBytes", "128m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
 
