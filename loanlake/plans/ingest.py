@@ -20,6 +20,7 @@ from loanlake.functions.typing import apply_types
 from loanlake.operators import catalog as C
 from loanlake.operators import lake as L
 from loanlake.operators.enrich import enrich
+from loanlake.operators.quality import header_schema_check
 from loanlake.operators.reports import industry_breakdown
 from loanlake.schemas import LOAN_FIELDS, LOAN_SCHEMA
 from loanlake.sources.csv import attach_manifest, manifest_paths, read_lookup_csv, scan_text
@@ -109,6 +110,18 @@ def publish_batch_files(
     L.publish_batch(rows, lake, batch_id)
 
 
+def check_headers(files: DataFrame) -> None:
+    """Fail when any listed file's header differs from the expected 53 names.
+
+    Fields bind by position, so a file whose header swaps or renames columns would load
+    values under the wrong names. The findings are one row per bad file.
+    """
+    bad = header_schema_check(files).collect()
+    if bad:
+        detail = ", ".join(f"file {r.file_id}: {r.problem} {list(r.mismatched)}" for r in bad)
+        raise ValueError(f"header mismatch, nothing written: {detail}")
+
+
 def backfill(
     spark: SparkSession,
     landing_root: str,
@@ -116,14 +129,18 @@ def backfill(
     lookup_path: str,
     lake: str,
     batch_ids: Iterable[int] | None = None,
+    strict_headers: bool = False,
 ) -> list[int]:
     """Load the chosen batches (default: every batch of the manifest, 0 to 12 for the
     program) from all their files, in one job.
 
-    Unknown batch ids fail before anything is written. Rerunning gives the same lake.
+    Unknown batch ids fail before anything is written, and so do mismatched headers when
+    `strict_headers` is set. Rerunning gives the same lake.
     """
     wanted = check_batches(manifest, known_batches(manifest) if batch_ids is None else batch_ids)
     files = manifest.where(F.col("batch_id").isin(wanted))
+    if strict_headers:
+        check_headers(files)
     L.publish_batches(enriched_files(spark, landing_root, files, lookup_path), lake, wanted)
     return wanted
 

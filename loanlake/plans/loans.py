@@ -8,6 +8,7 @@ the session's shared checkpoint folder and return it read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlake.operators import borrowers as B
 from loanlake.operators import history as H
@@ -22,11 +23,40 @@ def current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.current_state_rows(loan_lines(spark, tables_dir), loan_manifest(spark, tables_dir), typed_lookup(spark, tables_dir))
 
 
+def upsert_files(
+    spark: SparkSession,
+    state_path: str | None,
+    raw_lines: DataFrame,
+    manifest: DataFrame,
+    lookup: DataFrame,
+    file_ids: list[int],
+    output_path: str,
+) -> str:
+    """Merge the given files into the current-state table at `state_path` (None: empty).
+
+    The merged table is written to `output_path`, a new version, because a table cannot be
+    overwritten while it is being read; the previous version stays readable.
+    """
+    fresh = H.current_state_rows(raw_lines.where(F.col("file_id").isin(file_ids)), manifest, lookup)
+    state = spark.read.parquet(state_path) if state_path else None
+    H.merge_current_state(state, fresh).write.mode("overwrite").parquet(output_path)
+    return output_path
+
+
 def loan_current_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every delivered file into a fresh current-state table and read it back."""
-    path = fresh_dir(spark, "current-state")
-    current_state(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Build the current-state table delivery by delivery and read the last version back.
+
+    Files are merged in release order in two upserts (the earlier half, then the later
+    half), and the later half is merged once more to show a repeated merge changes nothing.
+    """
+    raw, manifest, lookup = loan_lines(spark, tables_dir), loan_manifest(spark, tables_dir), typed_lookup(spark, tables_dir)
+    ordered = [r.file_id for r in manifest.orderBy("released_at", "file_id").select("file_id").collect()]
+    half = len(ordered) // 2
+    root = fresh_dir(spark, "current-state")
+    state = None
+    for version, group in enumerate([ordered[:half], ordered[half:], ordered[half:]]):
+        state = upsert_files(spark, state, raw, manifest, lookup, group, f"{root}/v={version}")
+    return spark.read.parquet(state)
 
 
 def loan_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:

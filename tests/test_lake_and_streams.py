@@ -246,3 +246,19 @@ def test_stream_replays_an_uncommitted_batch_without_duplicates(spark, landing):
         os.remove(f"{cp}/commits/.{commits[-1]}.crc")
     S.ingest_to_lake(spark, source, manifest, codes, lake, cp).awaitTermination()
     assert spark.read.parquet(lake).count() == before == 8
+
+
+def test_strict_headers_refuse_a_swapped_header(spark, landing):
+    root, manifest, codes = landing
+    names = LOAN_COLUMNS[:]
+    i, j = names.index("Race"), names.index("Ethnicity")
+    names[i], names[j] = names[j], names[i]
+    headed = manifest.withColumn(
+        "header_line", F.when(F.col("file_id") == 2, F.lit(",".join(names))).otherwise(F.lit(HEADER))
+    )
+    lake = tempfile.mkdtemp(prefix="lake-") + "/lake"
+    with pytest.raises(ValueError, match="file 2: order"):
+        I.backfill(spark, root, headed, codes, lake, strict_headers=True)
+    assert not os.path.exists(lake)
+    I.backfill(spark, root, headed, codes, lake, [0], strict_headers=True)
+    assert L.read_lake(spark, lake).count() == 4
