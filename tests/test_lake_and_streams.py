@@ -262,3 +262,31 @@ def test_strict_headers_refuse_a_swapped_header(spark, landing):
     assert not os.path.exists(lake)
     I.backfill(spark, root, headed, codes, lake, [0], strict_headers=True)
     assert L.read_lake(spark, lake).count() == 4
+
+
+def plan_text(df) -> str:
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
+def test_enrichment_plan_is_one_map_stage(spark, landing):
+    root, manifest, codes = landing
+    plan = plan_text(I.enriched_files(spark, root, manifest, codes))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_industry_read_pushes_the_title_filter(spark, landing):
+    root, manifest, codes = landing
+    lake = tempfile.mkdtemp(prefix="lake-") + "/lake"
+    I.backfill(spark, root, manifest, codes, lake)
+    table = C.register_external_table(spark, "loans_test", "plan_t", lake)
+    C.build_clustered_table(spark, table, "loans_test.plan_by_title", files=2)
+    plan = plan_text(C.read_industries(spark, "loans_test.plan_by_title", ["Farming again"]))
+    assert "PushedFilters: [IsNotNull(NAICS_Title), EqualTo(NAICS_Title,Farming again)]" in plan
