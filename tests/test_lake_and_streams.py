@@ -290,3 +290,36 @@ def test_industry_read_pushes_the_title_filter(spark, landing):
     C.build_clustered_table(spark, table, "loans_test.plan_by_title", files=2)
     plan = plan_text(C.read_industries(spark, "loans_test.plan_by_title", ["Farming again"]))
     assert "PushedFilters: [IsNotNull(NAICS_Title), EqualTo(NAICS_Title,Farming again)]" in plan
+
+
+def test_scheduled_load_retries_and_rejects_unknown_runs(spark, landing):
+    root, manifest, codes = landing
+    lake = tempfile.mkdtemp(prefix="lake-") + "/lake"
+    first = sorted(map(tuple, I.scheduled_batch_load(spark, root, manifest, codes, lake, 1, "loans_test", "sched_t").collect()))
+    again = sorted(map(tuple, I.scheduled_batch_load(spark, root, manifest, codes, lake, 1, "loans_test", "sched_t").collect()))
+    assert first == again and len(first) == 4
+    for bad in (5, 13, -1):
+        with pytest.raises(ValueError):
+            I.scheduled_batch_load(spark, root, manifest, codes, lake, bad, "loans_test", "sched_t")
+    assert L.read_lake(spark, lake).count() == 4
+
+
+def test_end_to_end_breakdown_equals_enriched_breakdown(spark, landing):
+    from loanlake.operators.reports import industry_breakdown
+
+    root, manifest, codes = landing
+    lake = tempfile.mkdtemp(prefix="lake-") + "/lake"
+    got = I.end_to_end_load(spark, root, manifest, codes, lake, "loans_test", "e2e_lake", "e2e_by_title")
+    expect = industry_breakdown(I.enriched_files(spark, root, manifest, codes))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expect.collect()), key=str)
+
+
+def test_enrichment_can_parse_dates(spark, landing):
+    import datetime as dt
+
+    from loanlake.operators.enrich import enrich
+
+    root, manifest, codes = landing
+    typed = I.typed_files(spark, root, manifest)
+    rows = enrich(typed, read_lookup_csv(spark, codes), date_layouts=("yyyy-MM-dd", "M/d/yyyy")).collect()
+    assert {r.DateApproved for r in rows} == {dt.date(2020, 5, 1)}
