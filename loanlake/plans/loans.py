@@ -46,15 +46,15 @@ def upsert_files(
 def loan_current_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the current-state table delivery by delivery and read the last version back.
 
-    Files are merged in release order in two upserts (the earlier half, then the later
-    half), and the later half is merged once more to show a repeated merge changes nothing.
+    Files are merged in release order in two upserts: the earlier half, then the later
+    half. Merging a file again would change nothing.
     """
     raw, manifest, lookup = loan_lines(spark, tables_dir), loan_manifest(spark, tables_dir), typed_lookup(spark, tables_dir)
     ordered = [r.file_id for r in manifest.orderBy("released_at", "file_id").select("file_id").collect()]
     half = len(ordered) // 2
     root = fresh_dir(spark, "current-state")
     state = None
-    for version, group in enumerate([ordered[:half], ordered[half:], ordered[half:]]):
+    for version, group in enumerate([ordered[:half], ordered[half:]]):
         state = upsert_files(spark, state, raw, manifest, lookup, group, f"{root}/v={version}")
     return spark.read.parquet(state)
 
