@@ -323,3 +323,39 @@ def test_enrichment_can_parse_dates(spark, landing):
     typed = I.typed_files(spark, root, manifest)
     rows = enrich(typed, read_lookup_csv(spark, codes), date_layouts=("yyyy-MM-dd", "M/d/yyyy")).collect()
     assert {r.DateApproved for r in rows} == {dt.date(2020, 5, 1)}
+
+
+def test_weekly_stream_drops_lines_behind_the_watermark(spark, tmp_path):
+    import datetime as dt
+
+    source = tmp_path / "landing"
+    source.mkdir()
+    # made-up deliveries for the test: the third file arrives with a week long closed
+    batches = {
+        "w1.csv": [loan_line("0000000011", amount="10.00") for _ in range(2)],
+        "w2.csv": [loan_line("0000000012", amount="20.00")],
+        "w3.csv": [loan_line("0000000013", amount="30.00"), loan_line("0000000014", amount="40.00")],
+    }
+    days = {"w1.csv": "05/01/2020", "w2.csv": "08/01/2020", "w3.csv": "05/02/2020"}
+    now = time.time()
+    for i, (name, rows) in enumerate(batches.items()):
+        for r in rows:
+            r[LOAN_COLUMNS.index("DateApproved")] = days[name]
+        write_file(str(source / name), rows)
+        os.utime(source / name, (now - 100 + i, now - 100 + i))
+    manifest = spark.createDataFrame(
+        [(i + 1, 0, f"landing/{n}") for i, n in enumerate(batches)], "file_id long, batch_id int, file_name string"
+    ).withColumn("released_at", F.current_timestamp())
+    state, cp = str(tmp_path / "state"), str(tmp_path / "cp")
+    S.weekly_approvals(spark, str(source), manifest, state, cp).awaitTermination()
+    got = {r.week_start: (r.loan_count, r.approved_total, r.late_lines) for r in S.weekly_approvals_result(spark, state).collect()}
+    assert got == {dt.date(2020, 4, 27): (2, 20.0, 2), dt.date(2020, 7, 27): (1, 20.0, 0)}
+
+
+def test_first_seen_stream_counts_every_line(spark, landing):
+    root, manifest, codes = landing
+    firsts, counts = tempfile.mkdtemp() + "/f", tempfile.mkdtemp() + "/c"
+    S.first_seen_loans(spark, f"{root}/landing", manifest, firsts, tempfile.mkdtemp() + "/cp").awaitTermination()
+    S.lines_per_loan(spark, f"{root}/landing", manifest, counts, tempfile.mkdtemp() + "/cp").awaitTermination()
+    got = {r.LoanNumber: (r.first_file_id, r.lines_seen) for r in S.first_seen_result(spark, firsts, counts).collect()}
+    assert got == {"0000000001": (1, 1), "0000000002": (1, 1), "0000000003": (2, 2), "0000000004": (3, 1)}
