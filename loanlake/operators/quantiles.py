@@ -1,8 +1,8 @@
 """Exact and approximate order statistics per group.
 
 `exact_group_median` never sorts a whole group in one task, which matters because one
-industry holds about a tenth of all loans. Values are range-partitioned on (group, value),
-so a large group is spread over many sorted partitions; each partition counts its rows per
+industry holds about a tenth of all loans. Values are range-partitioned on (group, value,
+row id), so a large group, even one repeated value, is spread over many sorted partitions; each partition counts its rows per
 group, a small table of those counts gives every partition its starting rank within each
 group, and each partition then finds the middle values among its own rows.
 """
@@ -50,9 +50,15 @@ def exact_group_median(df: DataFrame, group: str, value: str, partitions: int |
     """
     spark: SparkSession = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
-    ranged = vals.repartitionByRange(n_parts, "g", "v").sortWithinPartitions("g", "v").withColumn(
-        "pid", F.spark_partition_id()
+    # a row id breaks ties, so even one value repeated across a third of the rows is spread
+    # over several range partitions
+    vals = df.select(
+        F.col(group).alias("g"), F.col(value).cast("double").alias("v"), F.monotonically_increasing_id().alias("_t")
+    )
+    ranged = (
+        vals.repartitionByRange(n_parts, "g", "v", "_t")
+        .sortWithinPartitions("g", "v", "_t")
+        .select("g", "v", F.spark_partition_id().alias("pid"))
     )
     ranged = ranged.checkpoint()
     counts = ranged.groupBy("g", "pid").agg(F.count(F.lit(1)).alias("c"))

@@ -205,3 +205,10 @@ def test_code_model_beats_majority_on_held_out_lines(spark, mid_dir):
     accuracy = scored.select(F.avg((F.col("suggested_code") == F.col("code_label")).cast("double"))).first()[0]
     majority = test.groupBy("code_label").count().agg(F.max("count")).first()[0] / test.count()
     assert accuracy > majority
+
+
+def test_exact_median_with_one_value_repeated(spark):
+    rows = [("hot", 5.0)] * 3000 + [("hot", 1.0)] * 1000 + [("hot", 9.0)] * 1999
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = exact_group_median(df, "g", "v", partitions=8).collect()
+    assert [(r.g, r.n, r.median) for r in got] == [("hot", 5999, 5.0)]
