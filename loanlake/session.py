@@ -49,12 +49,16 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set a private one only when the session names none."""
+    """The shared checkpoint folder; a private one only when the session names none.
+
+    `spark.checkpoint.dir` cannot be changed on a running session, so a session without it
+    gets its checkpoint folder set on the SparkContext instead, which later calls find.
+    """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="loanlake-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loanlake-"))
+        root = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
