@@ -22,7 +22,7 @@ JOBS = {
         "state_top_industries", "zip_top_industry", "proceeds_use_breakdown", "forgiveness_by_industry",
         "loan_size_bands", "weekly_approvals", "cumulative_approvals_by_state", "demographic_breakdown",
         "franchise_summary", "county_summary", "district_summary", "lender_transfers", "jobs_cost_by_industry",
-        "monthly_state_pivot", "lender_concentration",
+        "monthly_state_pivot", "lender_concentration", "lender_volume_by_month",
     )},
     **{name: getattr(lines, name) for name in (
         "parse_dates", "zip_normalize", "industry_sector_rollup", "loan_field_validation", "header_schema_check",

@@ -398,3 +398,15 @@ def lender_concentration(enriched: DataFrame, top: int = 5) -> DataFrame:
         F.when(F.col("_total") != 0, F.col("_top").cast("double") / total).alias("top_lenders_share"),
         F.when(F.col("_total") != 0, F.col("_sq").cast("double") / (total * total)).alias("herfindahl"),
     )
+
+
+def lender_volume_by_month(enriched: DataFrame, layouts: Sequence[str] = DEFAULT_DATE_LAYOUTS) -> DataFrame:
+    """Loans and dollars per servicing lender and approval month (first day of the month).
+
+    Shows how each lender's lending moved between the program's waves. Lines without a
+    parsed approval date form the NULL month; NULL lender names form their own lender.
+    """
+    month = F.trunc(parse_date(F.col("DateApproved"), tuple(layouts)), "month")
+    return enriched.groupBy("ServicingLenderName", month.alias("approval_month")).agg(
+        F.count(F.lit(1)).alias("loan_count"), money_sum(F.col(AMOUNT)).alias("approved_total")
+    )

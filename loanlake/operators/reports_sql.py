@@ -200,3 +200,10 @@ SELECT "BorrowerState", loan_count, CAST(total AS DOUBLE) / 100.0::DOUBLE AS app
        CASE WHEN total <> 0 THEN CAST(sq AS DOUBLE) / (CAST(total AS DOUBLE) * CAST(total AS DOUBLE)) END AS herfindahl
 FROM g"""
 )
+
+LENDER_VOLUME_BY_MONTH_SQL = with_enriched(
+    f"""
+SELECT "ServicingLenderName", CAST(date_trunc('month', {sql_parse_date('DateApproved')}) AS DATE) AS approval_month,
+       count(*) AS loan_count, {sql_money_sum('CurrentApprovalAmount')} AS approved_total
+FROM enriched GROUP BY 1, 2"""
+)

@@ -103,3 +103,7 @@ def monthly_state_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lender_concentration(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
     return R.lender_concentration(enriched_rows(spark, tables_dir), top)
+
+
+def lender_volume_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.lender_volume_by_month(enriched_rows(spark, tables_dir))

@@ -33,6 +33,7 @@ REPORTS = [
     "jobs_cost_by_industry",
     "monthly_state_pivot",
     "lender_concentration",
+    "lender_volume_by_month",
 ]
 
 
