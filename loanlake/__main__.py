@@ -34,7 +34,7 @@ JOBS = {
         "loan_current_state_merge", "loan_status_history", "correction_diff", "approval_amount_changes",
         "repeat_borrowers", "approx_distinct_borrowers_by_state", "borrower_entity_resolution",
         "borrower_name_near_duplicates", "median_loan_by_industry", "cost_per_job_outliers",
-        "approx_amount_quantiles_by_industry", "correction_impact_by_industry",
+        "approx_amount_quantiles_by_industry", "correction_impact_by_industry", "forgiveness_lag_by_state",
     )},
     "bad_line_quarantine": quality.bad_line_quarantine,
     "industry_breakdown_incremental": incremental.industry_breakdown_incremental,

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanlake.functions.dates import DEFAULT_DATE_LAYOUTS, parse_date
 from loanlake.operators.enrich import bounded_broadcast
 
 AMOUNT = "CurrentApprovalAmount"
@@ -122,3 +123,21 @@ def approx_amount_quantiles(
     )
     names = [f"p{round(x * 100)}" for x in quantiles]
     return q.select("NAICS_Title", "loans", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def forgiveness_lag_by_state(enriched: DataFrame, layouts=DEFAULT_DATE_LAYOUTS) -> DataFrame:
+    """Days from approval to forgiveness per borrower state: loans, exact median, min and max.
+
+    Only rows with both dates parsed count; NULL state is a state of its own. The median is
+    the distributed exact median, so a state holding a third of the loans is still spread
+    over many tasks.
+    """
+    days = F.datediff(parse_date(F.col("ForgivenessDate"), tuple(layouts)), parse_date(F.col("DateApproved"), tuple(layouts)))
+    counted = enriched.select("BorrowerState", days.alias("lag_days")).where(F.col("lag_days").isNotNull())
+    medians = exact_group_median(counted, "BorrowerState", "lag_days")
+    extremes = counted.groupBy("BorrowerState").agg(
+        F.count(F.lit(1)).alias("forgiven_loans"), F.min("lag_days").alias("min_days"), F.max("lag_days").alias("max_days")
+    )
+    return extremes.join(medians, extremes["BorrowerState"].eqNullSafe(medians["BorrowerState"])).select(
+        extremes["BorrowerState"], "forgiven_loans", "min_days", F.col("median").alias("median_days"), "max_days"
+    )

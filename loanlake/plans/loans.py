@@ -103,3 +103,7 @@ def correction_impact_by_industry(spark: SparkSession, tables_dir: str) -> DataF
     return H.correction_impact_by_industry(
         loan_lines(spark, tables_dir), loan_manifest(spark, tables_dir), typed_lookup(spark, tables_dir)
     )
+
+
+def forgiveness_lag_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Qn.forgiveness_lag_by_state(enriched_rows(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from loanlake.reference_sql import ENRICHED_SQL, sql_cents, sql_money_sum, sql_typed
+from loanlake.reference_sql import ENRICHED_SQL, sql_cents, sql_money_sum, sql_parse_date, sql_typed
 from loanlake.schemas import ENRICHED_COLUMNS, LOAN_COLUMNS, LOAN_FIELDS
 
 _line_desc = ", ".join(f'c.r_{i} DESC NULLS LAST' for i, _ in enumerate(LOAN_COLUMNS))
@@ -152,3 +152,17 @@ SELECT "NAICS_Title", count(*) FILTER (WHERE restated) AS restated_loans, count(
        CAST(sum(new_c) AS DOUBLE) / 100.0::DOUBLE AS corrected_total,
        CAST(COALESCE(sum(new_c), 0) - COALESCE(sum(old_c), 0) AS DOUBLE) / 100.0::DOUBLE AS change
 FROM pairs GROUP BY 1"""
+
+FORGIVENESS_LAG_BY_STATE_SQL = f"""
+WITH e AS ({ENRICHED_SQL}),
+c AS (
+  SELECT "BorrowerState", CAST(date_diff('day', {sql_parse_date('DateApproved')}, {sql_parse_date('ForgivenessDate')}) AS DOUBLE) AS v
+  FROM e),
+k AS (SELECT * FROM c WHERE v IS NOT NULL),
+r AS (SELECT "BorrowerState", v, row_number() OVER (PARTITION BY "BorrowerState" ORDER BY v) AS i,
+             count(*) OVER (PARTITION BY "BorrowerState") AS n FROM k),
+m AS (SELECT "BorrowerState", (min(v) + max(v)) / 2 AS median FROM r
+      WHERE i = floor((n + 1) / 2) OR i = ceil((n + 1) / 2) GROUP BY 1)
+SELECT k."BorrowerState", count(*) AS forgiven_loans, CAST(min(v) AS INTEGER) AS min_days,
+       any_value(m.median) AS median_days, CAST(max(v) AS INTEGER) AS max_days
+FROM k JOIN m ON k."BorrowerState" IS NOT DISTINCT FROM m."BorrowerState" GROUP BY 1"""

@@ -27,6 +27,7 @@ REFERENCE_JOBS = [
     ("cost_per_job_outliers", loans.cost_per_job_outliers, loans_sql.COST_PER_JOB_OUTLIERS_SQL),
     ("bad_line_quarantine", quality.bad_line_quarantine, lines_sql.BAD_LINE_QUARANTINE_SQL),
     ("correction_impact_by_industry", loans.correction_impact_by_industry, loans_sql.CORRECTION_IMPACT_BY_INDUSTRY_SQL),
+    ("forgiveness_lag_by_state", loans.forgiveness_lag_by_state, loans_sql.FORGIVENESS_LAG_BY_STATE_SQL),
 ]
 
 
