@@ -89,3 +89,22 @@ def test_overview_is_one_scan(spark, small_dir):
     plan = plan_text(P.category_overview(spark, small_dir))
     assert plan.count(") Scan parquet") == 2  # the loan lines once, the lookup once
     assert "Expand" in plan
+
+
+def test_command_line_writes_once_and_never_overwrites(spark, small_dir, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from loanlake.__main__ import main
+
+    out = str(tmp_path / "audit")
+    assert main(["lookup_key_audit", small_dir, out]) == 0
+    assert spark.read.parquet(out).count() == audit_rows(spark, small_dir)
+    with pytest.raises(AnalysisException):
+        main(["lookup_key_audit", small_dir, out])
+    assert main(["no_such_job", small_dir, out]) == 2
+
+
+def audit_rows(spark, tables_dir) -> int:
+    from loanlake.plans import lines
+
+    return lines.lookup_key_audit(spark, tables_dir).count()
