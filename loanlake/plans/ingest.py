@@ -101,12 +101,16 @@ def publish_batch_files(
     lake: str,
     batch_id: int,
     file_ids: Sequence[int] | None = None,
+    options: dict[str, str] | None = None,
 ) -> None:
-    """Publish one batch from its files (default: all of the batch's files in the manifest)."""
+    """Publish one batch from its files (default: all of the batch's files in the manifest).
+
+    `options` are CSV reader options passed to the scan.
+    """
     files = manifest.where(F.col("batch_id") == int(batch_id))
     if file_ids is not None:
         files = files.where(F.col("file_id").isin([int(f) for f in file_ids]))
-    rows = enriched_files(spark, landing_root, files, lookup_path).drop("file_id", "batch_id")
+    rows = enriched_files(spark, landing_root, files, lookup_path, options).drop("file_id", "batch_id")
     L.publish_batch(rows, lake, batch_id)
 
 
@@ -130,6 +134,7 @@ def backfill(
     lake: str,
     batch_ids: Iterable[int] | None = None,
     strict_headers: bool = False,
+    options: dict[str, str] | None = None,
 ) -> list[int]:
     """Load the chosen batches (default: every batch of the manifest, 0 to 12 for the
     program) from all their files, in one job.
@@ -141,7 +146,7 @@ def backfill(
     files = manifest.where(F.col("batch_id").isin(wanted))
     if strict_headers:
         check_headers(files)
-    L.publish_batches(enriched_files(spark, landing_root, files, lookup_path), lake, wanted)
+    L.publish_batches(enriched_files(spark, landing_root, files, lookup_path, options), lake, wanted)
     return wanted
 
 
