@@ -11,6 +11,9 @@ partners then share g + 1 of them. The frequent ones are dealt into g groups, so
 ones meet in a group, and pairs of shingles of one group are indexed in place of single
 ones. Which shingles count as frequent changes the work only, never the links.
 
+Before two sets are compared, their parity bitmaps are: every shingle flips one bit, so the
+bits that differ bound the shingles that differ, and most unrelated pairs end there.
+
 Documents with equal sets are one node. For each index entry all nodes are first compared
 with its smallest node only, which settles groups of near copies in linear time. Pairs that
 this leaves in different components are then compared one by one.
@@ -35,6 +38,7 @@ SIMILARITY = 80
 # A shingle is frequent if the blocks that hold it more than once hold it so often in all.
 FREQUENT = 32
 MOST_FREQUENT = 500_000  # 4 MB for each task; further ones count as rare
+PARITY_BITS = 1024
 BLOCK_CHARS = 4_000_000
 BROADCAST_ROWS = 1_000_000  # of one id each
 
@@ -88,6 +92,12 @@ def signatures(have: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
+def parities(have: np.ndarray) -> np.ndarray:
+    """PARITY_BITS bits as 64-bit numbers; each shingle flips the bit that its hash names."""
+    odd = np.bincount((have >> np.uint64(20)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _groups(n: int) -> int:
     """A power of two, at most an eighth of n."""
     return 1 << max(0, (n // 8).bit_length() - 1)
@@ -146,29 +156,29 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(entries))),
+                    pa.array([parities(s) for s in sets], pa.list_(pa.int64())),
                 ],
-                names=["doc", "n", "digest", "entries"],
+                names=["doc", "n", "digest", "entries", "bits"],
             )
 
     key_type = docs.schema["doc"].dataType.simpleString()
     path = fresh_dir(spark, "shingles")
-    docs.mapInArrow(describe, f"doc {key_type}, n long, digest binary, entries array<long>").write.parquet(path)
+    docs.mapInArrow(describe, f"doc {key_type}, n long, digest binary, entries array<long>, bits array<long>").write.parquet(path)
     sets = spark.read.parquet(path)
 
-    nodes = sets.where("n > 0 and doc is not null").groupBy("digest").agg(F.min("doc").alias("node"), F.first("n").alias("n"))
-    copies = sets.where("n > 0").select("doc", "digest").join(nodes.select("node", "digest"), "digest")
+    nodes = sets.where("n > 0 and doc is not null").groupBy("digest").agg(F.min("doc").alias("node"))
+    copies = sets.where("n > 0").select("doc", "digest").join(nodes, "digest").checkpoint()
     # Copies have equal entries, so those of the smallest document stand for all.
-    index = sets.join(nodes.select(F.col("node").alias("doc"), "digest"), ["doc", "digest"], "left_semi").select(
-        F.col("doc").alias("node"), "n", F.explode("entries").alias("entry")
-    )
+    first = copies.where("node = doc").select("doc", "digest")
+    sizes = sets.join(first, ["doc", "digest"], "left_semi").dropDuplicates(["doc", "digest"])
+    sizes = sizes.select(F.col("doc").alias("node"), "n", "bits", "entries").checkpoint()
+    index = sizes.select("node", F.explode("entries").alias("entry"))
     shared = index.groupBy("entry").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    members = index.join(shared.select("entry", "first"), "entry").select("entry", "first", "node", "n").distinct()
-    members = members.checkpoint()
+    members = index.join(shared.select("entry", "first"), "entry").select("entry", "first", "node").checkpoint()
+    sizes = sizes.drop("entries")
 
-    sizes = members.select(F.col("node").alias("first"), F.col("n").alias("n_first")).distinct()
-    stars = members.where("node > first").select("first", "node", "n").distinct().join(sizes, "first")
-    stars = stars.where(_sizes_fit("n", "n_first")).select(F.col("first").alias("a"), F.col("node").alias("b"))
-    linked = _verify(docs, stars).checkpoint()
+    stars = members.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    linked = _verify(docs, stars, sizes).checkpoint()
 
     groups = connected_components(linked)
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -179,12 +189,11 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         two,
         (F.col("one.entry") == F.col("two.entry"))
         & (F.col("one.node") < F.col("two.node"))
-        & (F.col("one.component") != F.col("two.component"))
-        & _sizes_fit("one.n", "two.n"),
+        & (F.col("one.component") != F.col("two.component")),
     )
     pairs = pairs.select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
-    same_key = copies.select(F.col("node").alias("a"), F.col("doc").alias("b"))
-    links = linked.unionByName(_verify(docs, pairs)).unionByName(same_key)
+    same_set = copies.select(F.col("node").alias("a"), F.col("doc").alias("b"))
+    links = linked.unionByName(_verify(docs, pairs, sizes)).unionByName(same_set)
     groups = connected_components(links)
     return (
         sets.select(F.col("doc").alias("node"), "n")
@@ -197,14 +206,16 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
 
 
-def _sizes_fit(a: str, b: str) -> F.Column:
-    """Whether sets of these sizes can be alike enough."""
-    return (F.col(a) * 100 >= F.col(b) * SIMILARITY) & (F.col(b) * 100 >= F.col(a) * SIMILARITY)
-
-
-def _verify(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verify(docs: DataFrame, pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """The pairs (a, b) of documents whose shingle sets are alike, by their whole texts."""
-    pairs = pairs.checkpoint()
+    pairs = pairs.join(sizes.toDF("a", "n_a", "bits_a"), "a").join(sizes.toDF("b", "n_b", "bits_b"), "b")
+    flipped = F.aggregate(
+        F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda sum, x: sum + x
+    )
+    # Alike sets of n_a + n_b shingles in all differ in this many at most.
+    differ = (F.col("n_a") + F.col("n_b")) * (100 - SIMILARITY) / (100 + SIMILARITY)
+    pairs = pairs.where((F.abs(F.col("n_a") - F.col("n_b")) <= differ) & (flipped <= differ))
+    pairs = pairs.select("a", "b").checkpoint()
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct().checkpoint()
     if needed.count() <= BROADCAST_ROWS:
         needed = F.broadcast(needed)
