@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -39,6 +39,9 @@ SIMILARITY = 80
 FREQUENT = 32
 MOST_FREQUENT = 500_000  # 4 MB for each task; further ones count as rare
 PARITY_BITS = 1024
+# Large sets also get a larger bitmap, as they would set the small one at random.
+LARGE_SET = 1500
+LARGE_BITS = 16_384
 BLOCK_CHARS = 4_000_000
 BROADCAST_ROWS = 1_000_000  # of one id each
 
@@ -92,9 +95,9 @@ def signatures(have: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
-def parities(have: np.ndarray) -> np.ndarray:
-    """PARITY_BITS bits as 64-bit numbers; each shingle flips the bit that its hash names."""
-    odd = np.bincount((have >> np.uint64(20)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+def parities(have: np.ndarray, bits: int) -> np.ndarray:
+    """Bits as 64-bit numbers; each shingle flips the bit that its hash names."""
+    odd = np.bincount((have >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -156,26 +159,29 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(entries))),
-                    pa.array([parities(s) for s in sets], pa.list_(pa.int64())),
+                    pa.array([parities(s, PARITY_BITS) for s in sets], pa.list_(pa.int64())),
+                    pa.array(
+                        [parities(s, LARGE_BITS) if len(s) >= LARGE_SET else None for s in sets], pa.list_(pa.int64())
+                    ),
                 ],
-                names=["doc", "n", "digest", "entries", "bits"],
+                names=["doc", "n", "digest", "entries", "bits", "more_bits"],
             )
 
     key_type = docs.schema["doc"].dataType.simpleString()
     path = fresh_dir(spark, "shingles")
-    docs.mapInArrow(describe, f"doc {key_type}, n long, digest binary, entries array<long>, bits array<long>").write.parquet(path)
+    columns = "n long, digest binary, entries array<long>, bits array<long>, more_bits array<long>"
+    docs.mapInArrow(describe, f"doc {key_type}, {columns}").write.parquet(path)
     sets = spark.read.parquet(path)
 
     nodes = sets.where("n > 0 and doc is not null").groupBy("digest").agg(F.min("doc").alias("node"))
     copies = sets.where("n > 0").select("doc", "digest").join(nodes, "digest").checkpoint()
     # Copies have equal entries, so those of the smallest document stand for all.
-    first = copies.where("node = doc").select("doc", "digest")
-    sizes = sets.join(first, ["doc", "digest"], "left_semi").dropDuplicates(["doc", "digest"])
-    sizes = sizes.select(F.col("doc").alias("node"), "n", "bits", "entries").checkpoint()
-    index = sizes.select("node", F.explode("entries").alias("entry"))
+    later = copies.where("node < doc").select("doc", "digest").distinct()
+    single = sets.join(later, ["doc", "digest"], "left_anti")
+    index = single.select(F.col("doc").alias("node"), F.explode("entries").alias("entry"))
     shared = index.groupBy("entry").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     members = index.join(shared.select("entry", "first"), "entry").select("entry", "first", "node").checkpoint()
-    sizes = sizes.drop("entries")
+    sizes = sets.select("doc", "n", "bits", "more_bits")
 
     stars = members.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     linked = _verify(docs, stars, sizes).checkpoint()
@@ -206,15 +212,22 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
 
 
+def _flipped(a: str, b: str) -> Column:
+    """How many bits of two bitmaps differ."""
+    differing = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differing, F.lit(0), lambda total, x: total + x)
+
+
 def _verify(docs: DataFrame, pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """The pairs (a, b) of documents whose shingle sets are alike, by their whole texts."""
-    pairs = pairs.join(sizes.toDF("a", "n_a", "bits_a"), "a").join(sizes.toDF("b", "n_b", "bits_b"), "b")
-    flipped = F.aggregate(
-        F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda sum, x: sum + x
-    )
     # Alike sets of n_a + n_b shingles in all differ in this many at most.
     differ = (F.col("n_a") + F.col("n_b")) * (100 - SIMILARITY) / (100 + SIMILARITY)
-    pairs = pairs.where((F.abs(F.col("n_a") - F.col("n_b")) <= differ) & (flipped <= differ))
+    small, large = sizes.select("doc", "n", "bits"), sizes.where("more_bits is not null").select("doc", "more_bits")
+    pairs = pairs.join(small.toDF("a", "n_a", "bits_a"), "a").join(small.toDF("b", "n_b", "bits_b"), "b")
+    pairs = pairs.where((F.abs(F.col("n_a") - F.col("n_b")) <= differ) & (_flipped("bits_a", "bits_b") <= differ))
+    pairs = pairs.select("a", "b", differ.alias("differ"))
+    pairs = pairs.join(large.toDF("a", "more_a"), "a", "left").join(large.toDF("b", "more_b"), "b", "left")
+    pairs = pairs.where(F.coalesce(_flipped("more_a", "more_b"), F.lit(0)) <= F.col("differ"))
     pairs = pairs.select("a", "b").checkpoint()
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct().checkpoint()
     if needed.count() <= BROADCAST_ROWS:
