@@ -36,7 +36,7 @@ WORDS = 5
 # Shared shingles per hundred of both sets together.
 SIMILARITY = 80
 # A shingle is frequent if the blocks that hold it more than once hold it so often in all.
-FREQUENT = 32
+FREQUENT = 4
 MOST_FREQUENT = 500_000  # 4 MB for each task; further ones count as rare
 PARITY_BITS = 1024
 # Large sets also get a larger bitmap, as they would set the small one at random.
@@ -190,12 +190,14 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_entries = placed.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     rest = placed.where("node > first").join(open_entries, "entry", "left_semi")
+    rest = rest.join(sizes.select(F.col("doc").alias("node"), "n", "bits"), "node")
     one, two = rest.alias("one"), rest.alias("two")
     pairs = one.join(
         two,
         (F.col("one.entry") == F.col("two.entry"))
         & (F.col("one.node") < F.col("two.node"))
-        & (F.col("one.component") != F.col("two.component")),
+        & (F.col("one.component") != F.col("two.component"))
+        & _near("one.n", "two.n", "one.bits", "two.bits"),
     )
     pairs = pairs.select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
     same_set = copies.select(F.col("node").alias("a"), F.col("doc").alias("b"))
@@ -218,14 +220,22 @@ def _flipped(a: str, b: str) -> Column:
     return F.aggregate(differing, F.lit(0), lambda total, x: total + x)
 
 
+def _most(n_a: str, n_b: str) -> Column:
+    """In how many shingles sets of these sizes can differ at most and still be alike."""
+    return (F.col(n_a) + F.col(n_b)) * (100 - SIMILARITY) / (100 + SIMILARITY)
+
+
+def _near(n_a: str, n_b: str, bits_a: str, bits_b: str) -> Column:
+    """Whether sizes and bitmaps leave it possible that two sets are alike."""
+    most = _most(n_a, n_b)
+    return (F.abs(F.col(n_a) - F.col(n_b)) <= most) & (_flipped(bits_a, bits_b) <= most)
+
+
 def _verify(docs: DataFrame, pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """The pairs (a, b) of documents whose shingle sets are alike, by their whole texts."""
-    # Alike sets of n_a + n_b shingles in all differ in this many at most.
-    differ = (F.col("n_a") + F.col("n_b")) * (100 - SIMILARITY) / (100 + SIMILARITY)
     small, large = sizes.select("doc", "n", "bits"), sizes.where("more_bits is not null").select("doc", "more_bits")
     pairs = pairs.join(small.toDF("a", "n_a", "bits_a"), "a").join(small.toDF("b", "n_b", "bits_b"), "b")
-    pairs = pairs.where((F.abs(F.col("n_a") - F.col("n_b")) <= differ) & (_flipped("bits_a", "bits_b") <= differ))
-    pairs = pairs.select("a", "b", differ.alias("differ"))
+    pairs = pairs.where(_near("n_a", "n_b", "bits_a", "bits_b")).select("a", "b", _most("n_a", "n_b").alias("differ"))
     pairs = pairs.join(large.toDF("a", "more_a"), "a", "left").join(large.toDF("b", "more_b"), "b", "left")
     pairs = pairs.where(F.coalesce(_flipped("more_a", "more_b"), F.lit(0)) <= F.col("differ"))
     pairs = pairs.select("a", "b").checkpoint()
