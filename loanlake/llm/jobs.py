@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm import decontaminate, jaccard_join, secrets, sentencepiece
+from loanlake.llm import decontaminate, jaccard_join, line_dedup, private_data, secrets, sentencepiece
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -60,3 +60,14 @@ def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold a benchmark item, with up to a tenth of its characters edited."""
     return decontaminate.find_benchmark_passages(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line."""
+    return line_dedup.drop_repeated_lines(_table(spark, tables, "documents")).select("doc_id", "text")
+
+
+def private_data_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document, and the words that reveal it."""
+    found = private_data.find_private_data(_table(spark, tables, "documents"))
+    return _span_columns(found, "private", ("email", "ip", "card", "phone"))
