@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm import decontaminate, jaccard_join, line_dedup, private_data, secrets, sentencepiece
+from loanlake.llm import decontaminate, jaccard_join, line_dedup, private_data, secrets, sentencepiece, top_k, toxicity, warc
+from loanlake.session import fresh_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -71,3 +72,27 @@ def private_data_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document, and the words that reveal it."""
     found = private_data.find_private_data(_table(spark, tables, "documents"))
     return _span_columns(found, "private", ("email", "ip", "card", "phone"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page as its record in the archives that this job writes and reads back."""
+    path = fresh_dir(spark, "archives")
+    warc.write_archives(_table(spark, tables, "pages"), path)
+    return warc.read_archives(spark, path).drop("url")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """For every hundredth vector the ten others with the highest inner product."""
+    return top_k.top_products(_table(spark, tables, "embeddings"), "vec_id % 100 = 0")
+
+
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled rows that aren't held out."""
+    documents = _table(spark, tables, "documents")
+    lexicon = toxicity.learn_lexicon(toxicity.labelled_sample(documents, _table(spark, tables, "labels")))
+    return toxicity.score_toxicity(documents, lexicon).select(
+        "doc_id",
+        toxicity.held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
