@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm import decontaminate, jaccard_join, line_dedup, private_data, secrets, sentencepiece, top_k, toxicity, warc
+from loanlake.llm import decontaminate, jaccard_join, line_dedup, main_text, private_data, secrets, sentencepiece, top_k, toxicity, warc
 from loanlake.session import fresh_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -96,3 +96,12 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, tables, "pages")
+    # Two rows with one id and different addresses keep their own, as both travel as the key.
+    keyed = pages.select(F.struct("page_id", "url").alias("page"), "html")
+    texts = main_text.extract_main_text(keyed, key="page")
+    return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
