@@ -46,18 +46,27 @@ def _one_edit(a: str, b: str) -> Column:
     return same(F.col(a), F.col(b)) + same(F.reverse(a), F.reverse(b)) >= longest - 1
 
 
-def _near_repeats(docs: DataFrame, kinds: DataFrame) -> DataFrame:
-    """(id): lines that differ by one word from an earlier one. kinds: (id, place, halves) of different lines."""
-    halves = kinds.select("place", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("place").alias("x"), F.max("place").alias("y")).where("x < y")
-    likely = halves.join(shared.select("half"), "half", "left_semi").select("place").distinct()
+def _saved(df: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read back, as columns take little room there."""
+    path = fresh_dir(df.sparkSession, "lines")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _met(df: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not theirs alone."""
+    return df.join(df.groupBy(key).count().where("count > 1").select(key), key, "left_semi")
+
 
+def _near_repeats(docs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """(place): lines that differ by one word from an earlier one. kinds: (place, halves) of different lines."""
+    likely = _met(kinds.select("place", F.explode("halves").alias("half")), "half").select("place").distinct()
     wanted = likely.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_list("place.line").alias("wanted"))
     lines = docs.join(wanted, "doc").select("doc", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "value"))
     lines = lines.where(F.array_contains("wanted", F.col("line"))).select(
         F.struct("doc", "line").alias("place"), _words("value").alias("words")
     )
-    lines = lines.dropDuplicates(["place"]).checkpoint()
+    lines = _saved(lines.dropDuplicates(["place"]))
 
     sized = lines.select("place", "words", F.size("words").alias("n"))
     deleted = F.transform(
@@ -65,14 +74,14 @@ def _near_repeats(docs: DataFrame, kinds: DataFrame) -> DataFrame:
         # Hashing two arrays in a row is hashing their words in a row.
         lambda i: F.xxhash64(F.slice("words", F.lit(1), i - 1), F.slice("words", i + 1, F.col("n"))),
     )
-    variants = sized.select("place", "n", F.posexplode(deleted).alias("at", "variant")).checkpoint()
+    variants = _saved(sized.select("place", "n", F.posexplode(deleted).alias("at", "variant")))
 
-    changed = variants.groupBy("n", "at", "variant").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    changed = changed.where("first < last").drop("last")
-    pairs = variants.join(changed, ["n", "at", "variant"]).where("place > first").select("place", "first")
+    changed = _met(variants.select("place", F.xxhash64("n", "at", "variant").alias("change")), "change")
+    first = changed.groupBy("change").agg(F.min("place").alias("first"))
+    pairs = changed.join(first, "change").where("place > first").select("place", "first")
 
     whole = sized.select(F.col("place").alias("short"), F.xxhash64("words").alias("variant"))
-    added = variants.join(whole, "variant").select("place", "short").distinct()
+    added = variants.select("place", "variant").join(whole, "variant").select("place", "short").distinct()
     longer = added.where("place > short").select("place", F.col("short").alias("first"))
     shorter = added.where("place < short").groupBy("short").agg(F.min("place").alias("first"))
     pairs = pairs.unionByName(longer).unionByName(shorter.withColumnRenamed("short", "place")).distinct()
@@ -90,24 +99,20 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     NULL texts have no row.
     """
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    path = fresh_dir(docs.sparkSession, "lines")
     lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "value"))
     lines = lines.where(F.trim("value") != "").select("doc", "line", "value", _words("value").alias("words"))
     lines = lines.select("*", F.size("words").alias("n"))
-    lines.select(
+    lines = lines.select(
         F.struct("doc", "line").alias("place"),
         # 96 bits tell different lines apart.
         F.struct(F.xxhash64("value").alias("a"), F.hash("value").alias("b")).alias("id"),
         F.when(F.col("n") >= MIN_WORDS, _half_keys("words", "n")).alias("halves"),
-    ).write.parquet(path)
-    lines = docs.sparkSession.read.parquet(path)
-
-    first = lines.groupBy("id").agg(F.min("place").alias("place"), F.count("*").alias("copies")).checkpoint()
-    keys = lines.where("halves is not null").join(first.where("copies > 1"), ["id", "place"], "left_semi")
-    keys = keys.unionByName(
-        lines.where("halves is not null").join(first.where("copies > 1").select("id"), "id", "left_anti")
     )
-    near = _near_repeats(docs, keys.select("place", "halves"))
+    lines = _saved(lines)
+
+    first = lines.groupBy("id").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("halves").alias("halves"))
+    first = _saved(first)
+    near = _near_repeats(docs, first.where("halves is not null").select("place", "halves"))
     near = near.join(first, "place").select("id", F.lit(None).cast(first.schema["place"].dataType).alias("keep"))
     exact = first.where("copies > 1").select("id", F.col("place").alias("keep"))
     exact = exact.join(near.select("id"), "id", "left_anti")
