@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.session import fresh_dir
+
 LEAST_BYTES = 100  # smaller payloads cost less than a reference
 RECORDS_PER_FILE = 10_000
 END = "\r\n"
@@ -51,8 +53,10 @@ def write_archives(
     ).withColumns({"digest": F.sha2("html", 256), "bytes": F.octet_length("html")})
     headers = pages.where(F.col("bytes") >= LEAST_BYTES).select("digest", "page", "url")
     first = headers.groupBy("digest").agg(F.min(F.struct("page", "url")).alias("first"), F.max("page").alias("last"))
-    first = first.where(F.col("last") > F.col("first.page")).select("digest", "first")
-    joined = pages.join(first, "digest", "left")
+    # Written first, so that Spark knows its size and moves no pages if it is small.
+    known = fresh_dir(pages.sparkSession, "repeated-payloads")
+    first.where(F.col("last") > F.col("first.page")).select("digest", "first").write.parquet(known)
+    joined = pages.join(pages.sparkSession.read.parquet(known), "digest", "left")
 
     revisit = F.coalesce((F.col("first.page") < F.col("page")) & (F.col("bytes") >= LEAST_BYTES), F.lit(False))
     date = F.lit((taken or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ"))
