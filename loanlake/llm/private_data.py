@@ -20,7 +20,7 @@ from loanlake.session import fresh_dir
 
 KINDS = ("email", "ip", "card", "phone", "term")
 DISCLOSURE = 0.8
-MIN_CONTEXTS = 2  # different surroundings in which word and value meet
+MIN_CONTEXTS = 2  # different texts and surroundings in which word and value meet
 CONTEXT = 60  # characters on either side of a value
 
 # A match starts where the one before ended or where a run of its characters begins, and
@@ -120,7 +120,8 @@ def _revealing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
     pairs = words.groupBy("term", "value").agg(
         F.count_distinct("context").alias("contexts"), F.count_distinct("digest").alias("n_both")
     )
-    pairs = pairs.where(F.col("contexts") >= MIN_CONTEXTS).drop("contexts").checkpoint()
+    often = F.least("contexts", "n_both") >= MIN_CONTEXTS
+    pairs = pairs.where(often).drop("contexts").checkpoint()
     values = words.groupBy("value").agg(F.count_distinct("digest").alias("n_value"))
     # Copies of a text count once, as they are one statement about the value.
     texts = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), BETWEEN_WORDS))).alias("term"))
