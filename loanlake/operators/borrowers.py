@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.operators.components import connected_components
 from loanlake.functions.text import address_key, money_sum, name_key, zip5
 from loanlake.operators.history import with_release
 
@@ -53,11 +54,8 @@ def approx_distinct_borrowers_by_state(typed_lines: DataFrame, rsd: float = 0.01
 def borrower_entities(typed_lines: DataFrame) -> DataFrame:
     """Connected groups of loans linked by LoanNumber, (zip5, name) or (zip5, address).
 
-    Label propagation on the bipartite graph of loans and link keys: every key takes the
-    smallest label of its loans, every loan the smallest label of its keys, until no label
-    changes. Each round is two aggregations and a join, all keyed, so a key shared by many
-    loans costs an aggregation, never a pairwise expansion. Each round's labels are saved
-    with a reliable checkpoint, which cuts the lineage and survives lost executors.
+    Every key links its loans to the smallest of them, so a key shared by many loans costs an
+    aggregation and never a pairwise expansion. An entity is named by its smallest loan.
     """
     lines = typed_lines.select(
         "LoanNumber",
@@ -72,23 +70,10 @@ def borrower_entities(typed_lines: DataFrame) -> DataFrame:
         "LoanNumber", F.concat_ws("\u0001", F.lit("A"), "z", "a").alias("key")
     )
     edges = by_name.unionByName(by_addr).distinct().checkpoint()
-    labels = lines.select("LoanNumber").distinct().withColumn("label", F.col("LoanNumber")).checkpoint()
-    while True:
-        key_label = edges.join(labels, "LoanNumber").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = (
-            edges.join(key_label, "key")
-            .groupBy("LoanNumber")
-            .agg(F.min("klabel").alias("proposed"))
-        )
-        updated = (
-            labels.join(proposed, "LoanNumber", "left")
-            .select("LoanNumber", F.least("label", F.coalesce("proposed", "label")).alias("label"), F.col("label").alias("_old"))
-        )
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.select("LoanNumber", "label")
-        if changed == 0:
-            break
+    first = edges.groupBy("key").agg(F.min("LoanNumber").alias("first"))
+    groups = connected_components(edges.join(first, "key"), "first", "LoanNumber").toDF("LoanNumber", "label")
+    labels = lines.select("LoanNumber").distinct().join(groups, "LoanNumber", "left")
+    labels = labels.withColumn("label", F.coalesce("label", "LoanNumber"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("entity_loans"))
     return labels.join(sizes, "label").select("LoanNumber", F.col("label").alias("entity_id"), "entity_loans")
 

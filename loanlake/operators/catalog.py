@@ -14,6 +14,8 @@ row-group statistics skip further.
 
 from __future__ import annotations
 
+import re
+
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +36,17 @@ def register_external_table(spark: SparkSession, namespace: str, table: str, lak
     """Create the namespace if needed and an unmanaged table over the lake; refresh partitions.
 
     Schema and partitioning (batch_id) are inferred from the lake's folders and files, so
-    the lake must hold at least one batch. Registering twice is harmless. Returns the
-    qualified table name.
+    the lake must hold at least one batch. Registering twice is harmless, and a name that
+    stood for another lake is pointed at this one. Returns the qualified table name.
     """
     qualified = f"{namespace}.{table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)}")
+    if spark.catalog.tableExists(qualified):
+        details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(qualified)}").collect()}
+        if _plain_path(details["Location"]) != _plain_path(lake):
+            if details["Type"] != "EXTERNAL":
+                raise ValueError(f"{qualified} is a managed table and can't be pointed at {lake}")
+            spark.sql(f"DROP TABLE {quoted(qualified)}")  # the files of an external table stay
     location = lake.replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quoted(qualified)} USING parquet "
@@ -48,6 +56,11 @@ def register_external_table(spark: SparkSession, namespace: str, table: str, lak
     return qualified
 
 
+def _plain_path(location: str) -> str:
+    """A location without the forms in which local paths differ."""
+    return re.sub("^file:/+", "/", location).rstrip("/")
+
+
 def refresh_partitions(spark: SparkSession, qualified: str) -> None:
     """Make batches published since registration visible through the table."""
     spark.catalog.recoverPartitions(qualified)

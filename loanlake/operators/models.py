@@ -26,10 +26,15 @@ def _status(c):
     return F.upper(F.trim(c))
 
 
+def _finite(column: str):
+    """The number, or NULL if it is NaN or infinite."""
+    return F.when(F.abs(F.col(column)) < float("inf"), F.col(column))
+
+
 def forgiveness_features(current: DataFrame) -> DataFrame:
     """Per-loan features from the current state: amounts, jobs, term, approval day, categories."""
     day = parse_date(F.col("DateApproved"))
-    amount = F.col("CurrentApprovalAmount")
+    amount, initial = _finite("CurrentApprovalAmount"), _finite("InitialApprovalAmount")
     return current.select(
         "LoanNumber",
         "NAICS_Title",
@@ -38,7 +43,7 @@ def forgiveness_features(current: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.coalesce(amount, F.lit(0.0)), F.lit(0.0))).alias("log_amount"),
         F.log1p(F.greatest(F.coalesce(F.col("JobsReported"), F.lit(0)), F.lit(0)).cast("double")).alias("log_jobs"),
         F.coalesce(F.datediff(day, F.lit("2020-04-01")), F.lit(-1)).cast("double").alias("approval_day"),
-        F.coalesce(F.col("InitialApprovalAmount") - amount, F.lit(0.0)).alias("amount_cut"),
+        F.coalesce(initial - amount, F.lit(0.0)).alias("amount_cut"),
         F.coalesce(F.col("BorrowerState"), F.lit("?")).alias("state"),
         F.coalesce(F.col("BusinessType"), F.lit("?")).alias("business_type"),
         F.coalesce(F.col("RuralUrbanIndicator"), F.lit("?")).alias("rural_urban"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanlake.operators import lake as L
 from loanlake.operators.enrich import bounded_broadcast, enrich
 from loanlake.operators.quality import split_clean_and_bad
+from loanlake.sources.csv import require_listed
 from loanlake.session import fresh_dir
 from loanlake.sources.raw import loan_lines, loan_manifest, type_loan_lines, typed_lookup
 
@@ -25,7 +26,8 @@ def quarantine_load(
     batches = bounded_broadcast(manifest.select(F.col("file_id").alias("_fid"), "batch_id"))
     clean_seen, bad_seen = Observation("clean_lines"), Observation("bad_lines")
     clean = clean.observe(clean_seen, F.count(F.lit(1)).alias("n"))
-    tagged = clean.join(batches, clean["file_id"] == batches["_fid"]).drop("_fid")
+    tagged = clean.join(batches, clean["file_id"] == batches["_fid"], "left")
+    tagged = tagged.where(require_listed(F.col("file_id"), F.col("_fid"))).drop("_fid")
     wanted = [r.batch_id for r in manifest.select("batch_id").distinct().collect()]
     L.publish_batches(enrich(type_loan_lines(tagged), lookup, keep=["batch_id"]), lake, wanted)
     bad.observe(bad_seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(quarantine)

@@ -7,6 +7,7 @@ which is also set as the checkpoint folder so `DataFrame.checkpoint()` works.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -49,12 +50,14 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; a private one only when the session names none.
+    """The shared checkpoint folder; a private one only in a local session that names none.
 
     `spark.checkpoint.dir` cannot be changed on a running session, so a session without it
     gets its checkpoint folder set on the SparkContext instead, which later calls find.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
     if not root:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loanlake-"))
         root = spark.sparkContext.getCheckpointDir()

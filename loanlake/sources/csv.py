@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,7 +55,7 @@ def scan_text(
     opts = {**CSV_READ_OPTIONS, **(options or {})}
     paths = [paths] if isinstance(paths, str) else list(paths)
     df = spark.read.schema(text_struct_of(fields)).options(**opts).csv(paths)
-    return df.withColumn("_file_name", F.col("_metadata.file_name"))
+    return df.withColumn("_file_name", file_base_name())
 
 
 def read_loan_csv(
@@ -70,6 +70,21 @@ def read_lookup_csv(spark: SparkSession, path: str, options: dict[str, str] | No
     return apply_types(scan_text(spark, path, LOOKUP_FIELDS, options), LOOKUP_FIELDS).drop("_file_name")
 
 
+def file_base_name() -> Column:
+    """Base name of the file a row was scanned from, as the file system shows it.
+
+    Spark gives the name escaped as in a URI, so a blank or a percent sign would never match
+    the manifest. A plus sign stands for itself there.
+    """
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def require_listed(file: Column, found: Column) -> Column:
+    """A filter that keeps rows whose file the manifest lists and fails on any other."""
+    message = F.concat(F.lit("no manifest row for file "), file.cast("string"))
+    return F.when(found.isNotNull(), True).otherwise(F.raise_error(message).cast("boolean"))
+
+
 def manifest_paths(manifest: DataFrame, landing_root: str) -> list[str]:
     """Full paths of the manifest's files under the landing root.
 
@@ -85,9 +100,13 @@ def manifest_paths(manifest: DataFrame, landing_root: str) -> list[str]:
 
 
 def attach_manifest(lines: DataFrame, manifest: DataFrame, columns: Iterable[str] = ("file_id", "batch_id")) -> DataFrame:
-    """Tag scanned lines with their file's manifest columns, matched by file base name."""
+    """Tag scanned lines with their file's manifest columns, matched by file base name.
+
+    A file that the manifest doesn't list fails the job, so none is lost unseen.
+    """
     files = manifest.select(
         F.element_at(F.split(F.col("file_name"), "/"), -1).alias("_base"), *columns
     )
     side = bounded_broadcast(files)
-    return lines.join(side, lines["_file_name"] == side["_base"]).drop("_base", "_file_name")
+    tagged = lines.join(side, lines["_file_name"] == side["_base"], "left")
+    return tagged.where(require_listed(F.col("_file_name"), F.col("_base"))).drop("_base", "_file_name")
