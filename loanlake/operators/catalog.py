@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from loanlake.operators.lake import DATA_FILE_PATTERN
 
 
-# Rows per file of the clustered copy: about half a gigabyte of enriched rows in Parquet.
-ROWS_PER_FILE = 4_000_000
+# Size of a file of the clustered copy, and the fewest range partitions it gets: with one file
+# no read could skip anything.
+BYTES_PER_FILE = 512 * 1024**2
+MIN_FILES = 16
 
 
 def quoted(name: str) -> str:
@@ -71,25 +73,31 @@ def index_name(target: str) -> str:
     return f"{target}__file_ranges"
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """Total size of the files that hold the table's rows."""
+    files = table.select("_metadata.file_path", "_metadata.file_size").distinct()
+    return files.agg(F.sum("file_size")).first()[0] or 0
+
+
 def build_clustered_table(
     spark: SparkSession,
     source_table: str,
     target_table: str,
     files: int | None = None,
     keys: tuple[str, str] = ("NAICS_Title", "LoanNumber"),
-    rows_per_file: int = ROWS_PER_FILE,
+    bytes_per_file: int = BYTES_PER_FILE,
 ) -> str:
     """Build or replace the managed clustered copy of `source_table` and its file index.
 
     `files` sets how many range partitions (and so files) the copy gets; by default one
-    per `rows_per_file` source rows (counted from Parquet footers), so file size stays the
-    same as the lake grows. The copy is a full rebuild: batches added to the source later
+    per `bytes_per_file` of the source's files and at least `MIN_FILES`, so file size stays
+    the same as the lake grows. The copy is a full rebuild: batches added to the source later
     appear only after the next build.
     """
     if target_table == source_table:
         raise ValueError("the clustered copy cannot replace its own source")
     rows = spark.table(source_table)
-    n = files or max(1, -(-rows.count() // rows_per_file))
+    n = files or max(MIN_FILES, -(-stored_bytes(rows) // bytes_per_file))
     clustered = rows.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(
         *[F.col(k).asc_nulls_first() for k in keys]
     )

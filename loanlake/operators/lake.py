@@ -6,6 +6,9 @@ the batch when there are no rows (a dynamic partition overwrite would keep the o
 in that case). Several batches are written in one job with a dynamic partition overwrite,
 and requested batches that turn out empty are then emptied one by one.
 
+A stream adds to batches instead (`append_load`). Both write plain Parquet files, so one lake
+can be filled by either in turn.
+
 Readers select data files by name (`part*.parquet`), so commit markers, checksums and
 stray files in the lake are never read as rows.
 """
@@ -14,10 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.schemas import ENRICHED_COLUMNS
+from loanlake.session import fresh_dir
 
 DATA_FILE_PATTERN = "part*.parquet"
 
@@ -57,6 +62,35 @@ def publish_batches(enriched: DataFrame, lake: str, batch_ids: Iterable[int]) ->
             publish_batch(empty, lake, b)
 
 
+def append_load(enriched: DataFrame, lake: str, load: str, interrupted: bool = False) -> None:
+    """Add one load's rows, tagged with batch_id, to their batches.
+
+    `load` becomes part of the data files' names. When an earlier try of the same load may
+    have been cut off (`interrupted`), whatever it left in the lake is taken out first.
+    """
+    if interrupted:
+        remove_load(enriched.sparkSession, lake, load)
+    enriched.select(*ENRICHED_COLUMNS, "batch_id").write.mode("append").option(
+        "mapreduce.output.basename", f"part-{load}"
+    ).partitionBy("batch_id").parquet(lake)
+
+
+def remove_load(spark: SparkSession, lake: str, load: str) -> None:
+    """Republish the batches that hold rows of the load without those rows."""
+    try:
+        rows = read_lake(spark, lake)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing in the lake yet
+            return
+        raise
+    of_load = F.col("_metadata.file_name").startswith(f"part-{load}-")
+    touched = [r.batch_id for r in rows.where(of_load).select("batch_id").distinct().collect()]
+    if touched:
+        kept = fresh_dir(spark, "kept-rows")  # a batch can't be replaced while it is being read
+        rows.where(F.col("batch_id").isin(touched) & ~of_load).write.parquet(kept)
+        publish_batches(spark.read.parquet(kept), lake, touched)
+
+
 def read_lake(spark: SparkSession, lake: str, pattern: str = DATA_FILE_PATTERN) -> DataFrame:
     """Every data file of the lake across batch folders, batch_id from the folder name."""
     return (

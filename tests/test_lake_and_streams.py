@@ -192,6 +192,19 @@ def test_clustered_files_are_sorted_and_disjoint(spark, small_dir):
         assert rows == sorted(rows)
 
 
+def test_chosen_titles_open_few_files(spark, small_dir):
+    from loanlake.plans.reports import enriched_rows
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS loans_test")
+    enriched_rows(spark, small_dir).drop("file_id").write.mode("overwrite").saveAsTable("loans_test.few_rows")
+    C.build_clustered_table(spark, "loans_test.few_rows", "loans_test.few_by_title")
+    C.build_clustered_table(spark, "loans_test.few_rows", "loans_test.few_by_title")
+    copy = spark.table("loans_test.few_by_title")
+    title = copy.agg(F.min("NAICS_Title")).first()[0]
+    assert 0 < len(C.candidate_files(spark, "loans_test.few_by_title", [title])) < len(copy.inputFiles())
+    assert copy.count() == spark.table("loans_test.few_rows").count()
+
+
 def test_stream_ingest_restart_is_exactly_once(spark, landing):
     root, manifest, codes = landing
     source = f"{root}/landing"
@@ -248,6 +261,43 @@ def test_stream_replays_an_uncommitted_batch_without_duplicates(spark, landing):
     assert spark.read.parquet(lake).count() == before == 8
 
 
+def uncommit_last(checkpoint: str) -> int:
+    """Take back the stream's last commit, as if it had stopped just before it."""
+    last = max(int(p) for p in os.listdir(f"{checkpoint}/commits") if p.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+    return last
+
+
+def test_stream_and_republished_batches_share_a_lake(spark, landing):
+    root, manifest, codes = landing
+    source = f"{root}/landing"
+    lake, cp = tempfile.mkdtemp() + "/lake", tempfile.mkdtemp() + "/cp"
+    S.ingest_to_lake(spark, source, manifest, codes, lake, cp).awaitTermination()
+    expect = sorted(map(tuple, L.read_lake(spark, lake).collect()), key=str)
+    for batch in (0, 1):
+        I.publish_batch_files(spark, root, manifest, codes, lake, batch)
+    assert sorted(map(tuple, L.read_lake(spark, lake).collect()), key=str) == expect
+    uncommit_last(cp)
+    S.ingest_to_lake(spark, source, manifest, codes, lake, cp).awaitTermination()
+    assert sorted(map(tuple, L.read_lake(spark, lake).collect()), key=str) == expect
+    table = C.register_external_table(spark, "loans_test", "streamed_t", lake)
+    assert sorted(map(tuple, spark.table(table).select(*L.read_lake(spark, lake).columns).collect()), key=str) == expect
+
+
+def test_stream_replaces_what_a_cut_off_write_left(spark, landing):
+    root, manifest, codes = landing
+    source = f"{root}/landing"
+    lake, cp = tempfile.mkdtemp() + "/lake", tempfile.mkdtemp() + "/cp"
+    S.ingest_to_lake(spark, source, manifest, codes, lake, cp).awaitTermination()
+    expect = sorted(map(tuple, L.read_lake(spark, lake).collect()), key=str)
+    last = uncommit_last(cp)
+    os.rename(f"{cp}/loaded/epoch={last}", f"{cp}/loaded/never-{last}")
+    S.ingest_to_lake(spark, source, manifest, codes, lake, cp).awaitTermination()
+    assert sorted(map(tuple, L.read_lake(spark, lake).collect()), key=str) == expect
+
+
 def test_strict_headers_refuse_a_swapped_header(spark, landing):
     root, manifest, codes = landing
     names = LOAN_COLUMNS[:]
