@@ -100,7 +100,8 @@ def cost_per_job_outliers(enriched: DataFrame, factor: float = 10.0) -> DataFram
     counted = enriched.where(F.col(AMOUNT).isNotNull() & (F.col("JobsReported") > 0)).select(
         "LoanNumber", "NAICS_Title", (F.col(AMOUNT) / F.col("JobsReported")).alias("dollars_per_job")
     )
-    medians = exact_group_median(counted, "NAICS_Title", "dollars_per_job")
+    # saved once, as the size check and the join both read it
+    medians = exact_group_median(counted, "NAICS_Title", "dollars_per_job").checkpoint()
     side = bounded_broadcast(medians.select(F.col("NAICS_Title").alias("t"), F.col("median").alias("title_median")))
     return (
         counted.join(side, counted["NAICS_Title"].eqNullSafe(side["t"]))

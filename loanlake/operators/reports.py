@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.dates import DEFAULT_DATE_LAYOUTS, parse_date, week_start
 from loanlake.functions.text import count_sum, money_sum
 from loanlake.schemas import OVERVIEW_DIMENSIONS, PROCEED_COLUMNS
+from loanlake.session import shared_root
 
 AMOUNT = "CurrentApprovalAmount"
 
@@ -88,28 +89,27 @@ def industry_filter(table: DataFrame, titles: Iterable[str]) -> DataFrame:
 def lender_league_table(enriched: DataFrame, top: int = 25) -> DataFrame:
     """Servicing lenders ranked by approved dollars: every lender with rank <= top.
 
-    One aggregation per lender (the NULL name included, for the grand total) feeds
-    everything else: the cut-off is the top-th largest total, found by a distributed top-k
-    and applied as a scalar subquery, and only the few surviving lenders are ranked in one
-    window. The subqueries reuse the aggregation's shuffle.
+    The totals per lender (the NULL name included, for the grand total) are saved once, so
+    the loans are read and aggregated a single time. Spark keeps only the first `top` ranks
+    of each partition before the lenders meet in one window.
     """
-    per_lender = enriched.groupBy("ServicingLenderName").agg(
-        F.count(F.lit(1)).alias("loan_count"), F.sum(cents(F.col(AMOUNT))).alias("_cents")
+    shared_root(enriched.sparkSession)  # names the checkpoint folder where the session has none
+    per_lender = (
+        enriched.groupBy("ServicingLenderName")
+        .agg(F.count(F.lit(1)).alias("loan_count"), F.sum(cents(F.col(AMOUNT))).alias("_cents"))
+        .checkpoint()
     )
     grand = per_lender.select(F.sum("_cents")).scalar()
-    named = per_lender.where(F.col("ServicingLenderName").isNotNull())
-    ranked_part = named.where(F.col("_cents").isNotNull())
-    cutoff = ranked_part.orderBy(F.col("_cents").desc()).limit(top).select(F.min("_cents")).scalar()
-    known = ranked_part.select(F.count(F.lit(1))).scalar()
-    kept = named.where((F.col("_cents") >= cutoff) | (F.col("_cents").isNull() & (known < top)))
-    w = Window.orderBy(F.col("_cents").desc_nulls_last())
-    return kept.select(
+    ranked = per_lender.where(F.col("ServicingLenderName").isNotNull()).withColumn(
+        "rank", F.rank().over(Window.orderBy(F.col("_cents").desc_nulls_last())).cast("int")
+    )
+    return ranked.where(F.col("rank") <= top).select(
         "ServicingLenderName",
-        F.rank().over(w).cast("int").alias("rank"),
+        "rank",
         "loan_count",
         dollars(F.col("_cents")).alias("approved_total"),
         (F.col("_cents").cast("double") / grand.cast("double")).alias("share"),
-    ).where(F.col("rank") <= top)
+    )
 
 
 def lender_state_share(enriched: DataFrame) -> DataFrame:

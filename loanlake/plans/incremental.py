@@ -11,36 +11,41 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.operators.enrich import bounded_broadcast
 from loanlake.operators.reports import cents
 from loanlake.plans.reports import enriched_rows
-from loanlake.session import fresh_dir
+from loanlake.session import fresh_dir, shared_root
 from loanlake.sources.raw import loan_manifest
 
 
-def counted_files(spark: SparkSession, state_dir: str) -> set[int]:
-    """File ids already counted (one small row per file)."""
+def uncounted_files(spark: SparkSession, state_dir: str, files: DataFrame) -> DataFrame:
+    """The file ids among `files` that the state does not hold yet."""
+    ids = files.select(F.col("file_id").cast("bigint").alias("file_id")).distinct()
     try:
-        parts = spark.read.parquet(f"{state_dir}/contributions")
-    except AnalysisException:
-        return set()
-    return {int(r.file_id) for r in parts.select("file_id").distinct().collect()}
+        counted = spark.read.parquet(f"{state_dir}/contributions").select("file_id").distinct()
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return ids
+    return ids.join(counted, "file_id", "left_anti")
 
 
-def add_files(spark: SparkSession, state_dir: str, enriched: DataFrame, file_ids: Iterable[int]) -> DataFrame:
+def add_files(spark: SparkSession, state_dir: str, enriched: DataFrame, files: DataFrame) -> DataFrame:
     """Count the given files (skipping counted ones) and return the maintained breakdown.
 
-    `enriched` holds enriched rows with a file_id column; only the new files' rows are read.
+    `files` has a file_id column, and so have the enriched rows; only the new files' rows are
+    counted.
     """
-    new = sorted({int(f) for f in file_ids} - counted_files(spark, state_dir))
-    if new:
+    shared_root(spark)  # names the checkpoint folder where the session has none
+    new = uncounted_files(spark, state_dir, files).checkpoint()
+    if not new.isEmpty():
         contributions = (
-            enriched.where(F.col("file_id").isin(new))
+            enriched.join(bounded_broadcast(new), "file_id", "left_semi")
             .groupBy("file_id", "NAICS_Title")
             .agg(
                 F.count(F.lit(1)).alias("loan_count"),
@@ -72,7 +77,5 @@ def industry_breakdown_incremental(spark: SparkSession, tables_dir: str) -> Data
     state = fresh_dir(spark, "breakdown-state")
     files = loan_manifest(spark, tables_dir)
     enriched = enriched_rows(spark, tables_dir)
-    originals = [r.file_id for r in files.where(F.col("kind") == "original").select("file_id").collect()]
-    everything = [r.file_id for r in files.select("file_id").collect()]
-    add_files(spark, state, enriched, originals)
-    return add_files(spark, state, enriched, everything)
+    add_files(spark, state, enriched, files.where(F.col("kind") == "original"))
+    return add_files(spark, state, enriched, files)

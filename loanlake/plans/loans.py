@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loanlake.operators import borrowers as B
 from loanlake.operators import history as H
 from loanlake.operators import quantiles as Qn
+from loanlake.operators.enrich import bounded_broadcast
 from loanlake.plans.reports import enriched_rows
 from loanlake.session import fresh_dir
 from loanlake.sources.raw import loan_lines, loan_manifest, typed_loan_lines, typed_lookup
@@ -29,15 +30,16 @@ def upsert_files(
     raw_lines: DataFrame,
     manifest: DataFrame,
     lookup: DataFrame,
-    file_ids: list[int],
+    files: DataFrame,
     output_path: str,
 ) -> str:
-    """Merge the given files into the current-state table at `state_path` (None: empty).
+    """Merge the given files (rows of the manifest) into the current-state table at `state_path` (None: empty).
 
     The merged table is written to `output_path`, a new version, because a table cannot be
     overwritten while it is being read; the previous version stays readable.
     """
-    fresh = H.current_state_rows(raw_lines.where(F.col("file_id").isin(file_ids)), manifest, lookup)
+    chosen = raw_lines.join(bounded_broadcast(files.select("file_id")), "file_id", "left_semi")
+    fresh = H.current_state_rows(chosen, manifest, lookup)
     state = spark.read.parquet(state_path) if state_path else None
     H.merge_current_state(state, fresh).write.mode("overwrite").parquet(output_path)
     return output_path
@@ -46,17 +48,17 @@ def upsert_files(
 def loan_current_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the current-state table delivery by delivery and read the last version back.
 
-    Files are merged in release order in two upserts: the earlier half, then the later
-    half. Merging a file again would change nothing.
+    Files are merged in release order in two upserts, parted at the median release time.
+    Merging a file again would change nothing.
     """
     raw, manifest, lookup = loan_lines(spark, tables_dir), loan_manifest(spark, tables_dir), typed_lookup(spark, tables_dir)
-    ordered = [r.file_id for r in manifest.orderBy("released_at", "file_id").select("file_id").collect()]
-    half = len(ordered) // 2
+    middle = manifest.select(F.percentile_approx("released_at", 0.5)).scalar()
+    earlier = F.coalesce(F.col("released_at") <= middle, F.lit(False))
     root = fresh_dir(spark, "current-state")
-    state = None
-    for version, group in enumerate([ordered[:half], ordered[half:]]):
-        state = upsert_files(spark, state, raw, manifest, lookup, group, f"{root}/v={version}")
-    return spark.read.parquet(state)
+    first = upsert_files(spark, None, raw, manifest, lookup, manifest.where(earlier), f"{root}/v=0")
+    return spark.read.parquet(
+        upsert_files(spark, first, raw, manifest, lookup, manifest.where(~earlier), f"{root}/v=1")
+    )
 
 
 def loan_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -155,9 +155,10 @@ def test_approx_distinct_within_bound(spark, small_dir):
 def test_incremental_breakdown_equals_batch(spark, small_dir):
     state = tempfile.mkdtemp(prefix="breakdown-")
     enriched = reports.enriched_rows(spark, small_dir)
-    files = [r.file_id for r in loan_manifest(spark, small_dir).select("file_id").collect()]
-    incremental.add_files(spark, state, enriched, files[:5])
-    incremental.add_files(spark, state, enriched, files[:5])
+    files = loan_manifest(spark, small_dir)
+    early = files.where(F.col("kind") == "original")
+    incremental.add_files(spark, state, enriched, early)
+    incremental.add_files(spark, state, enriched, early)
     got = incremental.add_files(spark, state, enriched, files)
     again = incremental.add_files(spark, state, enriched, files)
     expect = sorted(map(tuple, reports.industry_breakdown(spark, small_dir).collect()), key=str)
