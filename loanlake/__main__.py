@@ -1,20 +1,36 @@
-"""Run one job over a folder of raw tables and write its result as Parquet.
+"""Run one job from the command line.
+
+Reports and checks read a folder of raw tables and write their result as Parquet:
 
     python -m loanlake <job> <tables_dir> <output_dir>
     spark-submit --py-files loanlake.zip loanlake/__main__.py <job> <tables_dir> <output_dir>
 
-`<tables_dir>` holds `loan_records`, `loan_files` and `naics_titles` as Parquet. The session
-comes from the environment (spark-submit settings, or a local session when run directly);
-`python -m loanlake --list` prints the job names. The output folder must not exist yet.
+`<tables_dir>` holds `loan_records`, `loan_files` and `naics_titles` as Parquet. The output
+folder must not exist yet.
+
+Loading jobs fill a lake from delivered CSV files. `<manifest>` is the `loan_files` table as
+Parquet, and its file names are relative to `<landing_root>`:
+
+    python -m loanlake backfill <landing_root> <manifest> <lookup_csv> <lake> [<batch> ...]
+    python -m loanlake scheduled_load <landing_root> <manifest> <lookup_csv> <lake> <batch> <database> <table>
+    python -m loanlake stream_ingest <landing_dir> <manifest> <lookup_csv> <lake> <checkpoint>
+    python -m loanlake clustered_build <lake> <database> <table> <clustered_table>
+
+The session comes from the environment (spark-submit settings, or a local session when run
+directly). Tables outlast the run only with a persistent catalog. `python -m loanlake --list`
+prints the job names.
 """
 
 from __future__ import annotations
 
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
 
-from loanlake.plans import incremental, lines, loans, models, quality, reports
+from loanlake.operators import catalog
+from loanlake.plans import incremental, ingest, lines, loans, models, quality, reports
+from loanlake.streaming import files as streams
 
 JOBS = {
     **{name: getattr(reports, name) for name in (
@@ -43,9 +59,55 @@ JOBS = {
 }
 
 
+def backfill(spark: SparkSession, landing_root: str, manifest: str, lookup: str, lake: str, *batches: str) -> None:
+    chosen = [int(b) for b in batches] or None
+    ingest.backfill(spark, landing_root, spark.read.parquet(manifest), lookup, lake, chosen)
+
+
+def scheduled_load(
+    spark: SparkSession, landing_root: str, manifest: str, lookup: str, lake: str, batch: str, database: str, table: str
+) -> None:
+    files = spark.read.parquet(manifest)
+    ingest.scheduled_batch_load(spark, landing_root, files, lookup, lake, int(batch), database, table)
+
+
+def stream_ingest(
+    spark: SparkSession, landing_dir: str, manifest: str, lookup: str, lake: str, checkpoint: str
+) -> None:
+    """Load what has landed since the last run, then stop."""
+    files = spark.read.parquet(manifest)
+    streams.ingest_to_lake(spark, landing_dir, files, lookup, lake, checkpoint).awaitTermination()
+
+
+def clustered_build(spark: SparkSession, lake: str, database: str, table: str, clustered_table: str) -> None:
+    source = catalog.register_external_table(spark, database, table, lake)
+    catalog.build_clustered_table(spark, source, f"{database}.{clustered_table}")
+
+
+LOADING_JOBS = {
+    "backfill": backfill,
+    "scheduled_load": scheduled_load,
+    "stream_ingest": stream_ingest,
+    "clustered_build": clustered_build,
+}
+
+
+def takes(job, arguments: list[str]) -> bool:
+    """Whether the loading job can be called with these arguments after the session."""
+    try:
+        inspect.signature(job).bind(None, *arguments)
+    except TypeError:
+        return False
+    return True
+
+
 def main(argv: list[str]) -> int:
     if argv[:1] == ["--list"]:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted([*JOBS, *LOADING_JOBS])))
+        return 0
+    if argv and argv[0] in LOADING_JOBS and takes(LOADING_JOBS[argv[0]], argv[1:]):
+        spark = SparkSession.builder.appName(f"loanlake-{argv[0]}").getOrCreate()
+        LOADING_JOBS[argv[0]](spark, *argv[1:])
         return 0
     if len(argv) != 3 or argv[0] not in JOBS:
         print(__doc__, file=sys.stderr)

@@ -409,3 +409,21 @@ def test_first_seen_stream_counts_every_line(spark, landing):
     S.lines_per_loan(spark, f"{root}/landing", manifest, counts, tempfile.mkdtemp() + "/cp").awaitTermination()
     got = {r.LoanNumber: (r.first_file_id, r.lines_seen) for r in S.first_seen_result(spark, firsts, counts).collect()}
     assert got == {"0000000001": (1, 1), "0000000002": (1, 1), "0000000003": (2, 2), "0000000004": (3, 1)}
+
+
+def test_loading_from_the_command_line(spark, landing):
+    from loanlake.__main__ import main
+
+    root, manifest, codes = landing
+    files = tempfile.mkdtemp() + "/files"
+    manifest.write.parquet(files)
+    lake, streamed = tempfile.mkdtemp() + "/lake", tempfile.mkdtemp() + "/lake"
+    assert main(["backfill", root, files, codes, lake, "0"]) == 0
+    assert L.read_lake(spark, lake).count() == 4
+    assert main(["scheduled_load", root, files, codes, lake, "1", "loans_test", "typed_in_t"]) == 0
+    assert spark.table("loans_test.typed_in_t").count() == 8
+    assert main(["clustered_build", lake, "loans_test", "typed_in_t", "typed_in_by_title"]) == 0
+    assert spark.table("loans_test.typed_in_by_title").count() == 8
+    assert main(["stream_ingest", f"{root}/landing", files, codes, streamed, tempfile.mkdtemp() + "/cp"]) == 0
+    assert L.read_lake(spark, streamed).count() == 8
+    assert main(["backfill", root]) == 2
