@@ -33,14 +33,22 @@ def zip5(zip_text: Column) -> Column:
     return F.substring(zip_clean(zip_text), 1, 5)
 
 
+# Amounts from here on are added as doubles: whole cents of many of them would overflow.
+LARGEST_EXACT_AMOUNT = 1e12
+
+
 def money_sum(c: Column) -> Column:
     """Sum of dollar amounts, exact to the cent and independent of row order.
 
-    Amounts are added as whole cents in 64-bit integers, then returned as dollars. Sums
-    skip NULL values and are NULL when none remains.
+    Amounts are rounded to whole cents and added as 64-bit integers, then returned as dollars.
+    Larger amounts, infinity and NaN are added as doubles, so they show in the sum. Sums skip
+    NULL values and are NULL when none remains.
     """
-    cents = F.round(c.cast("double") * 100).try_cast("bigint")
-    return (F.sum(cents).cast("double") / 100.0).alias("money_sum")
+    amount = c.cast("double")
+    ordinary = F.abs(amount) < LARGEST_EXACT_AMOUNT  # false for NaN, which sorts above all numbers
+    exact = F.sum(F.when(ordinary, F.round(amount * 100).cast("bigint"))).cast("double") / 100.0
+    rest = F.sum(F.when(~ordinary, amount))
+    return F.coalesce(exact + rest, exact, rest).alias("money_sum")
 
 
 def count_sum(c: Column) -> Column:

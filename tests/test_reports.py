@@ -108,3 +108,13 @@ def audit_rows(spark, tables_dir) -> int:
     from loanlake.plans import lines
 
     return lines.lookup_key_audit(spark, tables_dir).count()
+
+
+def test_money_sums_leave_no_amount_out(spark):
+    from loanlake.functions.text import money_sum
+
+    rows = [("big", 1e17), ("big", 1.0), ("cents", 0.1), ("cents", 0.2), ("cents", None), ("none", None),
+            ("odd", float("nan")), ("odd", 5.0), ("endless", float("inf")), ("endless", 2.5)]
+    got = dict(map(tuple, spark.createDataFrame(rows, "k string, v double").groupBy("k").agg(money_sum(F.col("v"))).collect()))
+    assert got["big"] == 1e17 + 1.0 and got["cents"] == 0.3 and got["none"] is None
+    assert got["odd"] != got["odd"] and got["endless"] == float("inf")
