@@ -68,10 +68,10 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def signatures(have: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Index entries of a set; partners have one in common. Sets below five have none."""
+    """Index entries of a set; partners have one in common. Sets below four have none."""
     n = len(have)
     missing = n - -(-SIMILARITY * n // 100)
-    if not missing:  # only an equal set is a partner
+    if 100 * n < SIMILARITY * (n + 1):  # only an equal set is a partner
         return have[:0]
     place = np.searchsorted(frequent, have)
     known = np.zeros(n, bool)
