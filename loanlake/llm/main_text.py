@@ -26,7 +26,7 @@ BLOCKS = set(
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section select summary table tbody td tfoot th "
     "thead tr ul".split()
 )
-SKIPPED = set("head iframe noscript object script select style svg template textarea title".split())
+SKIPPED = set("iframe noscript object script select style svg template textarea title".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # An opening tag of these ends an open element of the same kind that was never closed.
 ENDS_ITSELF = set("dd dt li option p td th tr".split())
@@ -58,12 +58,16 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, frozenset[str], bool]] = []  # tag, features, labelled as main text
         self.skipping = ""
+        self.in_head = False
         self.parts: list[str] = []
         self.linked = 0
         self.in_link = False
         self.blocks: list[Block] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in ("head", "body"):
+            self.leave_head()
+            self.in_head = tag == "head" and not self.skipping
         if self.skipping:
             return
         if tag in SKIPPED:
@@ -90,7 +94,9 @@ class _Blocks(HTMLParser):
                 self.open.append((tag, above[1] | named, above[2] or labelled))
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipping:
+        if tag == "head":
+            self.leave_head()
+        elif self.skipping:
             self.skipping = "" if tag == self.skipping else self.skipping
         elif tag == "a":
             self.in_link = False
@@ -101,6 +107,11 @@ class _Blocks(HTMLParser):
                     del self.open[depth:]
                     break
 
+    def leave_head(self) -> None:
+        """End the page's head, and what was left open in it."""
+        if self.in_head:
+            self.in_head, self.skipping = False, ""
+
     def handle_data(self, data: str) -> None:
         if not self.skipping:
             self.parts.append(data)
