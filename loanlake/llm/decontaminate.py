@@ -11,10 +11,14 @@ enters with a window for each of its first n words at least, so one of them star
 window of the document does, wherever the passage lies. Items are grouped by size, and n is
 half the word count of the smallest item of a group. Equal keys only propose a place. Where the
 sampled steps agree as a whole, the edit distance between item and document decides.
+
+In scripts without spaces between words, such as Chinese or Thai, each character counts as a
+word. Items that are too short for this search are looked up as they are, from word to word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MIN_WORDS = 8  # shorter items occur by chance and are not searched for
+MIN_WORDS = 8  # shorter items have to occur without edits
+MIN_CHARACTERS = 16  # the same for scripts without spaces
 MAX_EDITS = 0.1  # of the item's characters
 KEYS = 24
 STEPS_PER_KEY = 5
@@ -32,6 +37,14 @@ BLOCK_CHARS = 4_000_000  # benchmark text that one pass over the documents searc
 WINDOWS_AT_A_TIME = 32_768
 CHARS_AT_A_TIME = 4_000_000
 
+# Thai to Tibetan, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+UNIT = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
+# Accents and vowel signs are no letters by themselves and continue a word.
+IN_WORD = rf"(?:[^\W{UNSPACED}]|[\u0300-\u036f\u0591-\u05c7\u064b-\u065f\u0900-\u0dff])"
+TOKEN = re.compile(rf"{IN_WORD}+|\S")
+INSIDE = re.compile(rf"(?<={IN_WORD}){IN_WORD}")
+
 
 def normalise(text: str | None) -> str:
     """Lower case, with one space between words."""
@@ -42,6 +55,11 @@ def word_starts(chars: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(chars == 32) + 1])
 
 
+def unit_starts(text: str) -> np.ndarray:
+    """Where words start, and every character of a script without spaces."""
+    return np.array([m.start() for m in UNIT.finditer(text)], np.int64)
+
+
 @dataclass
 class Group:
     """Items of similar size: their keys, and the walk that makes the keys."""
@@ -54,6 +72,7 @@ class Group:
     samples: np.ndarray | None = None  # of the items' windows
     table: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)  # per key: sorted values, item windows
     maybe: np.ndarray | None = None  # key x last 16 bits: whether a value can be in the table
+    by_character: bool = False  # whether windows start as `unit_starts` says
 
     def walk(self, chars: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Characters under the walks from the starts, at the sampled steps: step x window."""
@@ -81,16 +100,16 @@ def _bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint8)
 
 
-def build_groups(items: list[tuple[int, str]]) -> list[Group]:
+def build_groups(items: list[tuple[int, str]], by_character: bool = False) -> list[Group]:
     """Groups of (number, normalised text), each with items of at most twice the smallest size."""
-    sized = sorted((len(t.split()), n, t) for n, t in items)
+    sized = sorted((len(unit_starts(t)) if by_character else len(t.split()), n, t) for n, t in items)
     groups: list[Group] = []
     while sized:
         least = sized[0][0]
         own = [x for x in sized if x[0] < 2 * least]
         sized = sized[len(own) :]
         stride = max(1, least // 2)
-        starts = {text: word_starts(_bytes(text)) for _, _, text in own}
+        starts = {text: unit_starts(text) if by_character else word_starts(_bytes(text)) for _, _, text in own}
         # What is left of every item after a start among its first words: the size of a window.
         size = min(len(text) - int(at[:stride][-1]) for text, at in starts.items())
         windows = [
@@ -110,6 +129,7 @@ def build_groups(items: list[tuple[int, str]]) -> list[Group]:
         sizes = np.array([0] + [len(t) + steps for _, _, t in windows[:-1]]).cumsum()
         group.samples = group.walk(_bytes(text), sizes + np.array([s for _, s, _ in windows]))
         group.maybe = np.zeros((KEYS, 65536), bool)
+        group.by_character = by_character
         for key, values in enumerate(group.keys(group.samples)):
             order = np.argsort(values, kind="stable")
             group.table.append((values[order], order))
@@ -174,10 +194,12 @@ def find_passages(texts: list[str], groups: list[Group], max_edits: float) -> It
     chars = _bytes("".join(t + "\0" * pad for t in texts))
     begins = np.array([0] + [len(t) + pad for t in texts[:-1]]).cumsum()
     words = [word_starts(_bytes(t)) for t in texts]
+    units = [unit_starts(t) for t in texts] if any(g.by_character for g in groups) else words
     found: dict[tuple[int, int], int] = {}
     tried: set[tuple[int, int, int]] = set()
     for group in groups:
-        windows = np.concatenate([b + w[:: group.stride] for b, w in zip(begins, words, strict=True)])
+        places = units if group.by_character else words
+        windows = np.concatenate([b + w[:: group.stride] for b, w in zip(begins, places, strict=True)])
         for first in range(0, len(windows), WINDOWS_AT_A_TIME):
             starts = windows[first : first + WINDOWS_AT_A_TIME]
             for window, item in _alike(group, group.walk(chars, starts)):
@@ -198,6 +220,31 @@ def find_passages(texts: list[str], groups: list[Group], max_edits: float) -> It
         yield doc, number, edits
 
 
+def index_short(items: list[tuple[int, str]]) -> dict[str, tuple[set[int], dict[str, int]]]:
+    """By their first word: the lengths of the items, and their numbers by text."""
+    index: dict[str, tuple[set[int], dict[str, int]]] = {}
+    for number, text in items:
+        lengths, numbers = index.setdefault(TOKEN.findall(text)[0], (set(), {}))
+        lengths.add(len(text))
+        numbers[text] = number
+    return index
+
+
+def find_short(texts: list[str], index: dict[str, tuple[set[int], dict[str, int]]]) -> Iterator[tuple[int, int, int]]:
+    """(number of the text, number of the item, 0) of every item that stands in a text as it is."""
+    for doc, text in enumerate(texts if index else []):
+        found = set()
+        for token in TOKEN.finditer(text):
+            lengths, numbers = index.get(token[0], ((), {}))
+            for length in lengths:
+                end = token.start() + length
+                number = numbers.get(text[token.start() : end])
+                if number is not None and not INSIDE.match(text, end):
+                    found.add(number)
+        for number in found:
+            yield doc, number, 0
+
+
 def find_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -210,33 +257,46 @@ def find_benchmark_passages(
     """(key, item_key, edits): documents that hold a benchmark item, and the fewest edits.
 
     Letter case and white space don't count. A passage may differ from the item by
-    `max_edits` of the item's characters. NULL texts hold nothing, and items of fewer than
-    MIN_WORDS words are not searched for. An item whose text repeats is reported under each
+    `max_edits` of the item's characters. Items of fewer than MIN_WORDS words, or
+    MIN_CHARACTERS characters in scripts without spaces, count only where they stand unchanged
+    as whole words; a very short one is found in many documents. NULL texts hold nothing, and
+    NULL or empty items are in no document. An item whose text repeats is reported under each
     of its ids; repeated documents give repeated rows.
 
     The benchmark is read in blocks of a bounded size, and each block is one pass over the
     documents, so a large benchmark costs time and not memory.
     """
     key_type = docs.select(key).schema[0].dataType
-    items = benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("words")).where(
-        F.size(F.split(F.trim("words"), r"\s+")) >= MIN_WORDS
-    )
+    items = benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("words")).where("words is not null")
     size = items.agg(F.sum(F.length("words"))).first()[0] or 0
     blocks = 1 + size // BLOCK_CHARS
     schema = f"`{key}` {key_type.simpleString()}, number int, edits int"
     results = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).collect()
+        rows = [r for r in rows if normalise(r["words"])]
         texts = sorted({normalise(r["words"]) for r in rows})
         numbers = {t: n for n, t in enumerate(texts)}
-        groups = build_groups(list(enumerate(texts)))
-
-        def search(batches: Iterator[pa.RecordBatch], groups: list[Group] = groups) -> Iterator[pa.RecordBatch]:
+        spaced, unspaced, short = [], [], []
+        for number, wanted in enumerate(texts):
+            if len(wanted.split()) >= MIN_WORDS:
+                spaced.append((number, wanted))
+            elif len(re.findall(f"[{UNSPACED}]", wanted)) >= MIN_CHARACTERS:
+                unspaced.append((number, wanted))
+            else:
+                short.append((number, wanted))
+        groups = build_groups(spaced) + build_groups(unspaced, by_character=True)
+        index = index_short(short)
+
+        def search(
+            batches: Iterator[pa.RecordBatch], groups: list[Group] = groups, index: dict = index
+        ) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, held, size = [], [], 0
                 for row in range(batch.num_rows + 1):
                     if held and (row == batch.num_rows or size >= CHARS_AT_A_TIME):
                         hits = list(find_passages(held, groups, max_edits)) if groups else []
+                        hits += find_short(held, index)
                         yield pa.RecordBatch.from_arrays(
                             [
                                 batch.column(0).take(pa.array([ids[d] for d, _, _ in hits], pa.int64())),
