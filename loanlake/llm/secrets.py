@@ -4,7 +4,8 @@ Three patterns find credentials by their form: values assigned to a name such as
 cloud access keys, and long hexadecimal strings. A fourth search finds strings of unknown
 form: a window slides over every long unbroken string, and the window's Shannon entropy is
 compared with a threshold for the string's character class. The entropy is updated from
-the counts of the one character that enters and the one that leaves.
+the counts of the one character that enters and the one that leaves. Joined words reach the
+entropy of random letters, but most of their neighbouring letters are usual pairs.
 """
 
 from __future__ import annotations
@@ -31,20 +32,30 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+")
 WINDOW = 20
 # Bits per character that a window must reach. A window of 20 characters has 4.32 at most;
 # random hexadecimal strings have about 3.4, random base64 about 4.1, words about 3.4.
-THRESHOLDS = {"digits": 2.9, "hex": 3.1, "letters": 4.1, "mixed": 3.7}
+THRESHOLDS = {"digits": 2.9, "hex": 3.1, "letters": 3.5, "mixed": 3.7}
 CLASSES = (
     ("digits", re.compile(r"[0-9]+")),
     ("hex", re.compile(r"[0-9a-fA-F]+")),
-    ("letters", re.compile(r"[a-z/_=-]+|[A-Z/_=-]+|[A-Z]?[a-z/_=-]+")),
+    ("letters", re.compile(r"[A-Z/_=+-]+|(?:[a-z/_=+-]|(?<![A-Za-z])[A-Z])+")),
 )
-# Strings that look random and are none: identifiers, timestamps, alphabets, paths of words.
+# Strings that look random and are none: identifiers, timestamps, alphabets.
 ALLOWED = (
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
     r"(?:19|20)\d\d-?\d\d-?\d\d[T_-]?[\d-]*Z?",
-    r"[0-9-]+",
     r"(?i:.*(?:abcdefghij|0123456789|1234567890|qwertyuiop).*)",
-    r"(?:[A-Za-z]?[a-z]*[/_=+-]+)*[A-Za-z]?[a-z]*",
 )
+# Pairs of letters that are usual in words, by their first letter.
+USUAL = {
+    first + second
+    for first, seconds in zip(
+        "abcdefghijklmnopqrstuvwxyz",
+        "bcdgilmnprstuv aeiloru aehiklortu aeiorsu acdegilmnprstuvx aefiortu aehilnoru aeiort acdefglmnoprstvz aeou "
+        "aeilnos adefilostuy abeimopsu acdegiknostuv bcdfgilmnoprstuvw aehiloprstu u acdegiklmnorstuvy aceehiklmopstu "
+        "aehiloprstuy abcdegilmnprst aeio aehino acepit elmops aeioz".split(),
+        strict=True,
+    )
+    for second in seconds
+}
 
 _C_LOG_C = [0.0, 0.0] + [c * math.log2(c) for c in range(2, 512)]
 
@@ -76,6 +87,24 @@ def entropy_spans(text: str, window: int, threshold: float) -> list[tuple[int, i
     return spans
 
 
+def unlike_words(text: str, window: int, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Merged parts of the spans where at most half of a window's neighbouring letters are usual pairs."""
+    text = text.lower()
+    usual = [0]
+    for pair in zip(text, text[1:], strict=False):
+        usual.append(usual[-1] + ("".join(pair) in USUAL or not "".join(pair).isalpha()))
+    found: list[tuple[int, int]] = []
+    for first, last in spans:
+        for start in range(first, last - window + 1):
+            end = start + window
+            if 2 * (usual[end - 1] - usual[start]) <= window - 1:
+                if found and start <= found[-1][1]:
+                    found[-1] = (found[-1][0], end)
+                else:
+                    found.append((start, end))
+    return found
+
+
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """Credentials found by their form, as (kind, start, end), by start and then kind."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -99,7 +128,8 @@ def find_secrets(
         if allowed.fullmatch(value):
             continue
         kind = next((name for name, pattern in CLASSES if pattern.fullmatch(value)), "mixed")
-        for start, end in entropy_spans(value, window, THRESHOLDS[kind]):
+        spans = entropy_spans(value, window, THRESHOLDS[kind])
+        for start, end in unlike_words(value, window, spans) if kind == "letters" else spans:
             if not any(s < at + end and at + start < e for _, s, e in base):
                 found.append(("entropy", at + start, at + end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
