@@ -43,8 +43,9 @@ def write_archives(
 
     The payload is the page's HTML in UTF-8; NULL counts as empty. Of pages with equal
     payloads of LEAST_BYTES or more, that with the smallest id is a response and the others
-    revisit it. Pages that repeat its id as well are responses too. A NULL address is
-    written as about:blank.
+    revisit it. Pages that repeat its id as well are responses too. Pages without an id revisit
+    it as well; where no page of a payload has an id, all are responses. A NULL address is written
+    as about:blank.
     """
     pages = pages.select(
         F.col(key).alias("page"),
@@ -52,13 +53,19 @@ def write_archives(
         F.coalesce(html, F.lit("")).alias("html"),
     ).withColumns({"digest": F.sha2("html", 256), "bytes": F.octet_length("html")})
     headers = pages.where(F.col("bytes") >= LEAST_BYTES).select("digest", "page", "url")
-    first = headers.groupBy("digest").agg(F.min(F.struct("page", "url")).alias("first"), F.max("page").alias("last"))
+    first = headers.groupBy("digest").agg(
+        F.min(F.when(F.col("page").isNotNull(), F.struct("page", "url"))).alias("first"),
+        F.max("page").alias("last"),
+        F.count_if(F.col("page").isNull()).alias("unnamed"),
+    )
     # Written first, so that Spark knows its size and moves no pages if it is small.
     known = fresh_dir(pages.sparkSession, "repeated-payloads")
-    first.where(F.col("last") > F.col("first.page")).select("digest", "first").write.parquet(known)
+    repeated = (F.col("last") > F.col("first.page")) | (F.col("first").isNotNull() & (F.col("unnamed") > 0))
+    first.where(repeated).select("digest", "first").write.parquet(known)
     joined = pages.join(pages.sparkSession.read.parquet(known), "digest", "left")
 
-    revisit = F.coalesce((F.col("first.page") < F.col("page")) & (F.col("bytes") >= LEAST_BYTES), F.lit(False))
+    later = F.col("page").isNull() | (F.col("first.page") < F.col("page"))
+    revisit = F.col("first.page").isNotNull() & later & (F.col("bytes") >= LEAST_BYTES)
     date = F.lit((taken or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ"))
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{END}"),
