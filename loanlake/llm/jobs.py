@@ -12,10 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm import decontaminate, jaccard_join, line_dedup, main_text, private_data, secrets, sentencepiece, top_k, toxicity, warc
+from loanlake.llm import decontaminate, jaccard_join, line_dedup, main_text, private_data, secrets, sentencepiece
+from loanlake.llm import simhash, token_alignment, top_k, toxicity, warc
 from loanlake.session import fresh_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -105,3 +107,21 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     keyed = pages.select(F.struct("page_id", "url").alias("page"), "html")
     texts = main_text.extract_main_text(keyed, key="page")
     return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def aligned_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how usual their links are."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_TOKENIZER, PIECE_MODEL)]
+    aligned = token_alignment.align_tokens(_table(spark, tables, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    path = fresh_dir(spark, "aligned")
+    aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256").write.option(
+        "compression", "zstd"
+    ).parquet(path)
+    saved = spark.read.parquet(path)
+    return token_alignment.rate_links(saved, token_alignment.link_counts(saved))
+
+
+def fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in three bits at most."""
+    return simhash.link_fingerprints(_table(spark, tables, "documents"))
