@@ -13,6 +13,7 @@ tells which of its links are the usual ones (`link_counts`, `rate_links`).
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import cache
@@ -32,12 +33,13 @@ from loanlake.llm.rows import map_rows
 SPACE = "▁"
 # White space next to a space or at an end of the text, where tokens can depend on the word before, and
 # the character that stands for a space in pieces.
-UNEVEN = re.compile(rf"^\s| \s|\s |\s$|{SPACE}")
+UNEVEN = rf"^\s| \s|\s |\s$|{SPACE}"
+# A space and letters or digits, what follows them up to the next space, or a word that starts otherwise.
+PART = re.compile(r" [^\W_]+|[^ ]+| [^ ]*")
 PARTS_KEPT = 1_000_000
 LONGEST_KEPT = 32
 # Tokens of a stretch that are compared one by one before whole slices are.
 WALKED = 8
-LETTERS = re.compile(r"[^\W_]*")
 # A link's id: the piece id in the upper half, the byte-level id in the lower one.
 HALF = 32
 
@@ -121,8 +123,10 @@ class Pair:
         usual = layout["normalizer"] is None and before.get("type") == "ByteLevel" and before.get("use_regex", True)
         shown = [self.pieces.id_to_piece(i) for i, b in enumerate(self.bytes_b) if b and not self.pieces.is_byte(i)]
         self.by_word = usual and not any(SPACE in p.lstrip(SPACE) for p in shown)
-        # Pairs of a letter or digit and a following mark that some piece holds.
-        self.joined = {p[i : i + 2] for p in shown for i in range(len(p) - 1) if p[i].isalnum() and not p[i + 1].isalnum()}
+        # Letters and digits end a part, so texts where a piece reaches from them to a mark are encoded whole.
+        joined = {p[i : i + 2] for p in shown for i in range(len(p) - 1) if p[i].isalnum() and not p[i + 1].isalnum()}
+        self.by_word &= not any(pair[0] == "a" for pair in joined)
+        self.uneven = re.compile("|".join([UNEVEN, *map(re.escape, sorted(joined))]))
         self.seen: dict[str, Encoded] = {}
 
     def _piece_bytes(self, i: int) -> bytes:
@@ -149,22 +153,15 @@ class Pair:
             same = all(b"".join([bytes_of[i] for i in ids]) == whole for bytes_of, ids in sides)
             yield np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes(), same
 
-    def _split(self, word: str) -> list[str]:
-        """A word with a space in front, cut behind its letters if no piece reaches over the cut."""
-        end = LETTERS.match(word).end()
-        if 0 < end < len(word) and word[end - 1 : end + 1] not in self.joined and "a" + word[end] not in self.joined:
-            return [" " + word[:end], word[end:]]
-        return [" " + word]
-
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, bool]:
         """Ids of a space and the text on both sides, and whether both give them back byte for byte.
 
         The ids of words seen lately are looked up, and so are those of what followed their letters.
         """
-        if not self.by_word or UNEVEN.search(text):
+        if not self.by_word or self.uneven.search(text):
             found = list(self._encoded([" " + text]))
         else:
-            parts = [part for word in text.split(" ") for part in self._split(word)]
+            parts = PART.findall(" " + text)
             found = list(map(self.seen.get, parts))
             if None in found:
                 new = list({part for part, known in zip(parts, found, strict=True) if known is None})
@@ -203,7 +200,8 @@ class Pair:
 
 @cache
 def _pair(byte_level: str, pieces: str) -> Pair:
-    """Read once in each Python worker."""
+    """Read once in each Python worker, which runs on one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Pair(SparkFiles.get(byte_level), SparkFiles.get(pieces))
 
 
