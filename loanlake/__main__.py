@@ -15,6 +15,12 @@ Parquet, and its file names are relative to `<landing_root>`:
     python -m loanlake scheduled_load <landing_root> <manifest> <lookup_csv> <lake> <batch> <database> <table>
     python -m loanlake stream_ingest <landing_dir> <manifest> <lookup_csv> <lake> <checkpoint>
     python -m loanlake clustered_build <lake> <database> <table> <clustered_table>
+    python -m loanlake clustered_refresh <lake> <database> <table> <clustered_table>
+    python -m loanlake header_repair <landing_root> <manifest> <lookup_csv> <lake>
+    python -m loanlake roll_back <lake> <batch>
+
+A job whose arguments can't be used, such as an unlisted batch, changes nothing and ends with status 1.
+`clustered_refresh` writes only what changed since `clustered_build`.
 
 The session comes from the environment (spark-submit settings, or a local session when run
 directly). Tables outlast the run only with a persistent catalog. `python -m loanlake --list`
@@ -29,6 +35,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from loanlake.operators import catalog
+from loanlake.operators import lake as lakes
 from loanlake.plans import incremental, ingest, lines, loans, models, quality, reports
 from loanlake.streaming import files as streams
 
@@ -42,13 +49,13 @@ JOBS = {
     )},
     **{name: getattr(lines, name) for name in (
         "parse_dates", "zip_normalize", "industry_sector_rollup", "loan_field_validation", "header_schema_check",
-        "lookup_key_audit", "unmatched_industry_codes", "duplicate_loan_lines", "industry_title_search",
+        "lookup_key_audit", "unmatched_industry_codes", "delivery_profile", "duplicate_loan_lines", "industry_title_search",
     )},
     "drop_columns": lines.drop_unkept_columns,
     "lookup_left_join": lines.lookup_join,
     **{name: getattr(loans, name) for name in (
         "loan_current_state_merge", "loan_status_history", "correction_diff", "approval_amount_changes",
-        "repeat_borrowers", "approx_distinct_borrowers_by_state", "borrower_entity_resolution",
+        "repeat_borrowers", "second_draw_gap", "business_locations", "approx_distinct_borrowers_by_state", "borrower_entity_resolution",
         "borrower_name_near_duplicates", "median_loan_by_industry", "cost_per_job_outliers",
         "approx_amount_quantiles_by_industry", "correction_impact_by_industry", "forgiveness_lag_by_state",
     )},
@@ -81,7 +88,21 @@ def stream_ingest(
 
 def clustered_build(spark: SparkSession, lake: str, database: str, table: str, clustered_table: str) -> None:
     source = catalog.register_external_table(spark, database, table, lake)
-    catalog.build_clustered_table(spark, source, f"{database}.{clustered_table}")
+    catalog.build_clustered_table(spark, source, f"{database}.{clustered_table}", by_batch=True)
+
+
+def clustered_refresh(spark: SparkSession, lake: str, database: str, table: str, clustered_table: str) -> None:
+    source = catalog.register_external_table(spark, database, table, lake)
+    catalog.refresh_clustered_table(spark, source, f"{database}.{clustered_table}")
+
+
+def header_repair(spark: SparkSession, landing_root: str, manifest: str, lookup: str, lake: str) -> None:
+    batches, unknown = ingest.repair_header_order(spark, landing_root, spark.read.parquet(manifest), lookup, lake)
+    print(f"batches published again: {batches}; files with other names in their header: {unknown}")
+
+
+def roll_back(spark: SparkSession, lake: str, batch: str) -> None:
+    lakes.roll_back(spark, lake, int(batch))
 
 
 LOADING_JOBS = {
@@ -89,6 +110,9 @@ LOADING_JOBS = {
     "scheduled_load": scheduled_load,
     "stream_ingest": stream_ingest,
     "clustered_build": clustered_build,
+    "clustered_refresh": clustered_refresh,
+    "header_repair": header_repair,
+    "roll_back": roll_back,
 }
 
 
@@ -107,7 +131,11 @@ def main(argv: list[str]) -> int:
         return 0
     if argv and argv[0] in LOADING_JOBS and takes(LOADING_JOBS[argv[0]], argv[1:]):
         spark = SparkSession.builder.appName(f"loanlake-{argv[0]}").getOrCreate()
-        LOADING_JOBS[argv[0]](spark, *argv[1:])
+        try:
+            LOADING_JOBS[argv[0]](spark, *argv[1:])
+        except ValueError as e:  # such as a batch that the manifest doesn't list; nothing was written
+            print(f"{argv[0]}: {e}", file=sys.stderr)
+            return 1
         return 0
     if len(argv) != 3 or argv[0] not in JOBS:
         print(__doc__, file=sys.stderr)

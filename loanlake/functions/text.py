@@ -33,6 +33,19 @@ def zip5(zip_text: Column) -> Column:
     return F.substring(zip_clean(zip_text), 1, 5)
 
 
+def clean_text(c: Column, upper: bool = True) -> Column:
+    """Runs of blanks, tabs and line breaks made one blank, ends trimmed, by default in upper case; empty text is NULL."""
+    cleaned = F.trim(F.regexp_replace(c, "[ \\t\\r\\n]+", " "))
+    return F.nullif(F.upper(cleaned) if upper else cleaned, F.lit(""))
+
+
+def postal_code(zip_text: Column) -> Column:
+    """A five-digit postal code, or NULL: its first five digits, or three or four with the lost leading zeros."""
+    text = clean_text(zip_text)
+    code = F.when(text.rlike("^[0-9]{5}"), F.substring(text, 1, 5)).when(text.rlike("^[0-9]{3,4}$"), F.lpad(text, 5, "0"))
+    return F.nullif(code, F.lit("00000"))
+
+
 # Amounts from here on are added as doubles: whole cents of many of them would overflow.
 LARGEST_EXACT_AMOUNT = 1e12
 

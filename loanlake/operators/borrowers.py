@@ -11,8 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.operators.components import connected_components
-from loanlake.functions.text import address_key, money_sum, name_key, zip5
-from loanlake.operators.history import with_release
+from loanlake.functions.dates import parse_date
+from loanlake.functions.text import address_key, clean_text, count_sum, money_sum, name_key, postal_code, zip5
+from loanlake.operators.history import current_lines, with_release
+from loanlake.operators.quantiles import exact_group_median
+from loanlake.session import shared_root
+from loanlake.sources.raw import type_loan_lines
 
 
 def with_identity(typed_lines: DataFrame) -> DataFrame:
@@ -42,6 +46,78 @@ def repeat_borrowers(typed_lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return per_borrower.where((F.col("first_loans") > 0) & (F.col("second_loans") > 0))
 
 
+def second_draw_gap(raw_lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Days between a borrower's first-draw and second-draw approvals, per state of the second loan.
+
+    Each loan counts by its current line, and a borrower by the earliest date of each kind. borrowers
+    counts gaps of zero or more days, which min_days, median_days (exact) and max_days describe;
+    out_of_order counts second loans approved before the first.
+    """
+    loans = with_identity(type_loan_lines(current_lines(raw_lines, manifest))).where(
+        F.col("ProcessingMethod").isin("RD1", "RD2")
+    )
+    loans = loans.withColumn("day", parse_date(F.col("DateApproved"))).where("day is not null")
+    second = F.when(F.col("ProcessingMethod") == "RD2", F.struct("day", "LoanNumber", "BorrowerState"))
+    pairs = loans.groupBy("name_key", "zip5").agg(
+        F.min(F.when(F.col("ProcessingMethod") == "RD1", F.col("day"))).alias("first"), F.min(second).alias("second")
+    )
+    gaps = pairs.where("first is not null and second is not null").select(
+        F.col("second.BorrowerState").alias("BorrowerState"), F.datediff("second.day", "first").alias("gap")
+    )
+    shared_root(raw_lines.sparkSession)  # names the checkpoint folder where the session has none
+    gaps = gaps.checkpoint()
+    later = F.when(F.col("gap") >= 0, F.col("gap"))
+    states = gaps.groupBy("BorrowerState").agg(
+        F.count(later).alias("borrowers"), F.min(later).alias("min_days"), F.max(later).alias("max_days"),
+        F.count(F.when(F.col("gap") < 0, 1)).alias("out_of_order"),
+    )
+    medians = exact_group_median(gaps.where("gap >= 0"), "BorrowerState", "gap").toDF("_state", "_n", "median_days")
+    return states.join(medians, F.col("BorrowerState").eqNullSafe(F.col("_state")), "left").select(
+        "BorrowerState", "borrowers", "min_days", "median_days", "max_days", "out_of_order"
+    )
+
+
+def business_locations(current: DataFrame) -> DataFrame:
+    """Places of the funded businesses: loans, dollars, jobs, names and usual city, state and industry per address.
+
+    `current` has one enriched row per loan. Addresses are compared without case and spacing. Loans
+    that lack an address or a valid postal code share one row. The usual value is the most frequent
+    one, of equals the smallest. Values are counted per place before they are compared, so the place
+    of all loans without an address is no larger a group than any other.
+    """
+    address, area = clean_text(F.col("BorrowerAddress")), postal_code(F.col("BorrowerZip"))
+    known = address.isNotNull() & area.isNotNull()
+    values = {
+        "loan": F.lit(""), "name": clean_text(F.col("BorrowerName")), "city": clean_text(F.col("BorrowerCity")),
+        "state": clean_text(F.col("BorrowerState")), "industry": F.col("NAICS_Title"),
+    }
+    facts = F.array(*[F.struct(F.lit(k).alias("kind"), v.alias("value")) for k, v in values.items()])
+    of_loan = F.col("kind") == "loan"
+    counted = (
+        current.select(
+            F.when(known, address).alias("address"), F.when(known, area).alias("zip5"), "CurrentApprovalAmount",
+            "JobsReported", F.inline(F.filter(facts, lambda f: f["value"].isNotNull())),
+        )
+        .groupBy("address", "zip5", "kind", "value")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            money_sum(F.when(of_loan, F.col("CurrentApprovalAmount"))).alias("approved"),
+            count_sum(F.when(of_loan, F.col("JobsReported"))).alias("jobs"),
+        )
+    )
+
+    def usual(kind: str) -> Column:
+        return F.min(F.when(F.col("kind") == kind, F.struct((-F.col("n")).alias("less"), "value")))["value"].alias(kind)
+
+    return counted.groupBy("address", "zip5").agg(
+        usual("city"), usual("state"), usual("industry"),
+        F.count(F.when(F.col("kind") == "name", 1)).alias("businesses"),
+        F.max(F.when(of_loan, F.col("n"))).alias("loan_count"),
+        F.max("approved").alias("approved_total"),
+        F.max("jobs").alias("jobs_total"),
+    ).select("address", "zip5", "city", "state", "industry", "businesses", "loan_count", "approved_total", "jobs_total")
+
+
 def approx_distinct_borrowers_by_state(typed_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact lines and HyperLogLog++ distinct borrower identities per borrower state."""
     lines = with_identity(typed_lines)

@@ -92,6 +92,53 @@ def header_schema_check(manifest: DataFrame, expected: Sequence[str] = LOAN_COLU
     return manifest.where(names != exp).select("file_id", problem.alias("problem"), mismatched.alias("mismatched"))
 
 
+def reordered_headers(manifest: DataFrame, expected: Sequence[str] = LOAN_COLUMNS) -> DataFrame:
+    """(file_id, field_at): files whose header has each expected name once, ignoring case, in another order.
+
+    field_at gives, for each expected name, the number of the field that stands under it, from 1.
+    """
+    lowered = F.array(*[F.lit(n.lower()) for n in expected])
+    names = _lowered(F.split(F.col("header_line"), ",", -1))
+    moved = (names != lowered) & (F.array_sort(names) == F.array_sort(lowered))
+    return manifest.where(moved).select(
+        "file_id", F.transform(lowered, lambda n: F.array_position(names, n).cast("int")).alias("field_at")
+    )
+
+
+def delivery_profile(raw_lines: DataFrame, columns: Sequence[str] = LOAN_COLUMNS) -> DataFrame:
+    """What each column of each file holds: NULLs, different texts, their lengths and the most frequent one.
+
+    Columns are named by position. One pass over the lines; equal texts are counted before they
+    are shuffled, and each (file, column) then adds up counts of texts, so neither a file nor a
+    common text makes a large group. Of equally frequent texts the smallest is the top value.
+    """
+    cells = F.array(*[F.struct(F.lit(i).alias("at"), F.nullif(F.col(c), F.lit("")).alias("value")) for i, c in enumerate(columns)])
+    texts = (
+        raw_lines.select("file_id", F.inline(cells))
+        .groupBy("file_id", "at", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    some = F.col("value").isNotNull()
+    top = F.min(F.when(some, F.struct((-F.col("n")).alias("less"), "value")))
+    names = F.array(*map(F.lit, columns))
+    return (
+        texts.groupBy("file_id", "at")
+        .agg(
+            F.sum("n").alias("lines"),
+            F.coalesce(F.sum(F.when(~some, F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            F.min(F.char_length("value")).alias("min_length"),
+            F.max(F.char_length("value")).alias("max_length"),
+            top.alias("top"),
+        )
+        .select(
+            "file_id", F.get(names, F.col("at")).alias("column_name"), "lines", "nulls", "distinct_values",
+            "min_length", "max_length", F.col("top.value").alias("top_value"),
+            F.coalesce(-F.col("top.less"), F.lit(0)).alias("top_lines"),
+        )
+    )
+
+
 def lookup_key_audit(raw_lookup: DataFrame) -> DataFrame:
     """Lookup codes that are NULL or listed on more than one row."""
     code_type = dict(LOOKUP_FIELDS)["NAICS_code"]

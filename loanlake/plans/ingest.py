@@ -20,9 +20,9 @@ from loanlake.functions.typing import apply_types
 from loanlake.operators import catalog as C
 from loanlake.operators import lake as L
 from loanlake.operators.enrich import enrich
-from loanlake.operators.quality import header_schema_check
+from loanlake.operators.quality import header_schema_check, reordered_headers
 from loanlake.operators.reports import industry_breakdown
-from loanlake.schemas import LOAN_FIELDS, LOAN_SCHEMA
+from loanlake.schemas import LOAN_COLUMNS, LOAN_FIELDS, LOAN_SCHEMA
 from loanlake.sources.csv import attach_manifest, manifest_paths, read_lookup_csv, scan_text
 
 PROGRAM_BATCHES = range(0, 13)
@@ -34,14 +34,31 @@ TYPED_FILE_SCHEMA = T.StructType(
 
 
 def typed_files(
-    spark: SparkSession, landing_root: str, manifest: DataFrame, options: dict[str, str] | None = None
+    spark: SparkSession,
+    landing_root: str,
+    manifest: DataFrame,
+    options: dict[str, str] | None = None,
+    by_header: bool = False,
 ) -> DataFrame:
-    """Typed lines of the manifest's files, tagged with file_id and batch_id."""
+    """Typed lines of the manifest's files, tagged with file_id and batch_id.
+
+    Fields bind by position. With `by_header`, fields of files whose header has the expected names
+    in another order go where the header says.
+    """
     paths = manifest_paths(manifest, landing_root)
     if not paths:
         return spark.createDataFrame([], TYPED_FILE_SCHEMA)
-    tagged = attach_manifest(scan_text(spark, paths, LOAN_FIELDS, options), manifest)
-    return apply_types(tagged, LOAN_FIELDS)
+    lines = scan_text(spark, paths, LOAN_FIELDS, options)
+    if not by_header:
+        return apply_types(attach_manifest(lines, manifest), LOAN_FIELDS)
+    files = manifest.join(reordered_headers(manifest), "file_id", "left")
+    tagged = attach_manifest(lines, files, ["file_id", "batch_id", "field_at"])
+    fields = F.array(*[F.col(c) for c in LOAN_COLUMNS])
+    placed = [
+        F.when(F.col("field_at").isNull(), F.col(c)).otherwise(F.get(fields, F.get("field_at", F.lit(i)) - 1)).alias(c)
+        for i, c in enumerate(LOAN_COLUMNS)
+    ]
+    return apply_types(tagged.select(*placed, "file_id", "batch_id"), LOAN_FIELDS)
 
 
 def enriched_files(
@@ -50,10 +67,12 @@ def enriched_files(
     manifest: DataFrame,
     lookup_path: str,
     options: dict[str, str] | None = None,
+    by_header: bool = False,
 ) -> DataFrame:
     """Enriched rows (46 columns) of the manifest's files, plus file_id and batch_id."""
     lookup = read_lookup_csv(spark, lookup_path)
-    return enrich(typed_files(spark, landing_root, manifest, options), lookup, keep=["file_id", "batch_id"])
+    typed = typed_files(spark, landing_root, manifest, options, by_header)
+    return enrich(typed, lookup, keep=["file_id", "batch_id"])
 
 
 def known_batches(manifest: DataFrame) -> set[int]:
@@ -110,8 +129,7 @@ def publish_batch_files(
     files = manifest.where(F.col("batch_id") == int(batch_id))
     if file_ids is not None:
         files = files.where(F.col("file_id").isin([int(f) for f in file_ids]))
-    rows = enriched_files(spark, landing_root, files, lookup_path, options).drop("file_id", "batch_id")
-    L.publish_batch(rows, lake, batch_id)
+    L.publish_batch(enriched_files(spark, landing_root, files, lookup_path, options), lake, batch_id)
 
 
 def check_headers(files: DataFrame) -> None:
@@ -150,6 +168,29 @@ def backfill(
     return wanted
 
 
+def repair_header_order(
+    spark: SparkSession,
+    landing_root: str,
+    manifest: DataFrame,
+    lookup_path: str,
+    lake: str,
+    options: dict[str, str] | None = None,
+) -> tuple[list[int], list[int]]:
+    """Publish the batches again that hold a file whose header has the expected names in another order.
+
+    In these files every field now goes to the column that the header names; all other files keep
+    their binding by position. Returns the batches written, and the files whose headers have missing,
+    unknown or repeated names, which nothing can bind by name.
+    """
+    moved = {r.file_id for r in reordered_headers(manifest).select("file_id").collect()}  # the manifest is metadata
+    unexpected = header_schema_check(manifest).where("problem = 'names'").select("file_id").collect()
+    unknown = sorted(r.file_id for r in unexpected if r.file_id not in moved)
+    batches = sorted(known_batches(manifest.where(F.col("file_id").isin(moved)))) if moved else []
+    files = manifest.where(F.col("batch_id").isin(batches))
+    L.publish_batches(enriched_files(spark, landing_root, files, lookup_path, options, by_header=True), lake, batches)
+    return batches, unknown
+
+
 def scheduled_batch_load(
     spark: SparkSession,
     landing_root: str,

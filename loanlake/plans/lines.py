@@ -58,6 +58,10 @@ def loan_field_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.loan_field_validation(loan_lines(spark, tables_dir))
 
 
+def delivery_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.delivery_profile(loan_lines(spark, tables_dir))
+
+
 def header_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.header_schema_check(loan_manifest(spark, tables_dir))
 

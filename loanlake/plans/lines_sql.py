@@ -112,3 +112,16 @@ _all = ", ".join(f'"{c}"' for c in LOAN_COLUMNS)
 DUPLICATE_LOAN_LINES_SQL = f"""
 SELECT file_id, "LoanNumber", count(*) AS copies FROM loan_records
 GROUP BY file_id, {_all} HAVING count(*) > 1"""
+
+
+def _profile(column: str) -> str:
+    return f"""
+SELECT file_id, '{column}' AS column_name, CAST(sum(n) AS BIGINT) AS lines,
+       CAST(coalesce(sum(n) FILTER (v IS NULL), 0) AS BIGINT) AS nulls, count(v) AS distinct_values,
+       CAST(min(length(v)) AS INT) AS min_length, CAST(max(length(v)) AS INT) AS max_length,
+       first(v ORDER BY n DESC, v) FILTER (v IS NOT NULL) AS top_value,
+       coalesce(max(n) FILTER (v IS NOT NULL), 0) AS top_lines
+FROM (SELECT file_id, nullif("{column}", '') AS v, count(*) AS n FROM loan_records GROUP BY 1, 2) GROUP BY 1"""
+
+
+DELIVERY_PROFILE_SQL = " UNION ALL ".join(_profile(c) for c in LOAN_COLUMNS)

@@ -77,6 +77,18 @@ def repeat_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.repeat_borrowers(typed_loan_lines(spark, tables_dir), loan_manifest(spark, tables_dir))
 
 
+def second_draw_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.second_draw_gap(loan_lines(spark, tables_dir), loan_manifest(spark, tables_dir))
+
+
+def business_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of the funded businesses over the current state of each loan; a NULL title never hides another."""
+    titled = typed_lookup(spark, tables_dir).where("NAICS_Title is not null")
+    return B.business_locations(
+        H.current_state_rows(loan_lines(spark, tables_dir), loan_manifest(spark, tables_dir), titled)
+    )
+
+
 def approx_distinct_borrowers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.approx_distinct_borrowers_by_state(typed_loan_lines(spark, tables_dir))
 

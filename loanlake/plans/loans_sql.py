@@ -166,3 +166,60 @@ m AS (SELECT "BorrowerState", (min(v) + max(v)) / 2 AS median FROM r
 SELECT k."BorrowerState", count(*) AS forgiven_loans, CAST(min(v) AS INTEGER) AS min_days,
        any_value(m.median) AS median_days, CAST(max(v) AS INTEGER) AS max_days
 FROM k JOIN m ON k."BorrowerState" IS NOT DISTINCT FROM m."BorrowerState" GROUP BY 1"""
+
+
+SECOND_DRAW_GAP_SQL = f"""
+WITH ranked AS (
+  SELECT {_NAME_KEY} AS name_key, {_ZIP5} AS zip5, r."LoanNumber", r."ProcessingMethod",
+         {sql_typed('BorrowerState', 'string')} AS state, {sql_parse_date('DateApproved')} AS day,
+         row_number() OVER (PARTITION BY r."LoanNumber" ORDER BY f.released_at DESC, r.file_id DESC, {_line_desc_plain}) AS pos
+  FROM loan_records r JOIN loan_files f ON r.file_id = f.file_id),
+loans AS (SELECT * FROM ranked WHERE pos = 1 AND name_key IS NOT NULL AND zip5 IS NOT NULL AND day IS NOT NULL),
+firsts AS (SELECT name_key, zip5, min(day) AS day FROM loans WHERE "ProcessingMethod" = 'RD1' GROUP BY 1, 2),
+seconds AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY name_key, zip5 ORDER BY day, "LoanNumber") AS k
+                 FROM loans WHERE "ProcessingMethod" = 'RD2') WHERE k = 1),
+gaps AS (SELECT s.state, s.day - f.day AS gap FROM seconds s JOIN firsts f USING (name_key, zip5))
+SELECT state AS "BorrowerState", count(*) FILTER (gap >= 0) AS borrowers, CAST(min(gap) FILTER (gap >= 0) AS INT) AS min_days,
+       median(gap) FILTER (gap >= 0) AS median_days, CAST(max(gap) FILTER (gap >= 0) AS INT) AS max_days,
+       count(*) FILTER (gap < 0) AS out_of_order
+FROM gaps GROUP BY 1"""
+
+
+def _clean(column: str) -> str:
+    return f"""nullif(upper(trim(regexp_replace({column}, '[ \\t\\r\\n]+', ' ', 'g'))), '')"""
+
+
+def _usual(column: str) -> str:
+    """Per place the most frequent value, of equals the smallest."""
+    return f"""(
+  SELECT address, zip5, {column} FROM (
+    SELECT address, zip5, {column}, row_number() OVER (PARTITION BY address, zip5 ORDER BY count(*) DESC, {column}) AS k
+    FROM placed WHERE {column} IS NOT NULL GROUP BY 1, 2, 3) WHERE k = 1)"""
+
+
+_SAME_PLACE = "p.address IS NOT DISTINCT FROM {0}.address AND p.zip5 IS NOT DISTINCT FROM {0}.zip5"
+
+BUSINESS_LOCATIONS_SQL = f"""
+WITH {_CANDIDATES},
+cur AS (
+  SELECT * FROM (
+    SELECT c.*, row_number() OVER (PARTITION BY c."LoanNumber"
+                                   ORDER BY c.released_at DESC, c.file_id DESC, {_line_desc}, c.title ASC NULLS LAST) AS pos
+    FROM cand c) WHERE pos = 1),
+cleaned AS (
+  SELECT {_clean('"BorrowerAddress"')} AS a, {_clean('zip_clean')} AS z, {_clean('"BorrowerName"')} AS name,
+         {_clean('"BorrowerCity"')} AS city, {_clean('"BorrowerState"')} AS state, title AS industry,
+         "CurrentApprovalAmount" AS amount, "JobsReported" AS jobs FROM cur),
+coded AS (
+  SELECT *, nullif(CASE WHEN regexp_matches(z, '^[0-9]{{5}}') THEN z[1:5]
+                        WHEN regexp_matches(z, '^[0-9]{{3,4}}$') THEN lpad(z, 5, '0') END, '00000') AS code FROM cleaned),
+placed AS (
+  SELECT CASE WHEN a IS NOT NULL AND code IS NOT NULL THEN a END AS address,
+         CASE WHEN a IS NOT NULL AND code IS NOT NULL THEN code END AS zip5, * EXCLUDE (a, z, code) FROM coded)
+SELECT p.address, p.zip5, any_value(c.city) AS city, any_value(s.state) AS state, any_value(i.industry) AS industry,
+       count(DISTINCT p.name) AS businesses, count(*) AS loan_count, {sql_money_sum('p.amount')} AS approved_total,
+       CAST(sum(p.jobs) AS BIGINT) AS jobs_total
+FROM placed p LEFT JOIN {_usual('city')} c ON {_SAME_PLACE.format('c')}
+LEFT JOIN {_usual('state')} s ON {_SAME_PLACE.format('s')} LEFT JOIN {_usual('industry')} i ON {_SAME_PLACE.format('i')}
+GROUP BY 1, 2"""

@@ -11,6 +11,7 @@ Quoted fields may hold commas, doubled quotes and line breaks, so files are read
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,7 +97,12 @@ def manifest_paths(manifest: DataFrame, landing_root: str) -> list[str]:
     if len(set(bases)) != len(bases):
         raise ValueError("manifest file names must have distinct base names")
     root = landing_root.rstrip("/")
-    return [f"{root}/{n}" for n in sorted(names)]
+    return [literal_path(f"{root}/{n}") for n in sorted(names)]
+
+
+def literal_path(path: str) -> str:
+    """The path as a pattern that only it matches, since Spark's readers take paths as patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def attach_manifest(lines: DataFrame, manifest: DataFrame, columns: Iterable[str] = ("file_id", "batch_id")) -> DataFrame:
