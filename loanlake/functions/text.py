@@ -50,6 +50,23 @@ def postal_code(zip_text: Column) -> Column:
 LARGEST_EXACT_AMOUNT = 1e12
 
 
+def money_parts(c: Column, name: str) -> list[Column]:
+    """A sum of dollar amounts in two columns that can be added up further with `parts_total`.
+
+    `<name>_cents` holds amounts as whole cents, `<name>_rest` those too large for that, infinity and NaN.
+    """
+    amount = c.cast("double")
+    ordinary = F.abs(amount) < LARGEST_EXACT_AMOUNT  # false for NaN, which sorts above all numbers
+    exact = F.sum(F.when(ordinary, F.round(amount * 100).cast("bigint")))
+    return [exact.alias(f"{name}_cents"), F.sum(F.when(~ordinary, amount)).alias(f"{name}_rest")]
+
+
+def parts_total(cents: Column, rest: Column) -> Column:
+    """Dollars of an added up pair of `money_parts`; NULL when neither has a value."""
+    exact = cents.cast("double") / 100.0
+    return F.coalesce(exact + rest, exact, rest)
+
+
 def money_sum(c: Column) -> Column:
     """Sum of dollar amounts, exact to the cent and independent of row order.
 
@@ -57,11 +74,7 @@ def money_sum(c: Column) -> Column:
     Larger amounts, infinity and NaN are added as doubles, so they show in the sum. Sums skip
     NULL values and are NULL when none remains.
     """
-    amount = c.cast("double")
-    ordinary = F.abs(amount) < LARGEST_EXACT_AMOUNT  # false for NaN, which sorts above all numbers
-    exact = F.sum(F.when(ordinary, F.round(amount * 100).cast("bigint"))).cast("double") / 100.0
-    rest = F.sum(F.when(~ordinary, amount))
-    return F.coalesce(exact + rest, exact, rest).alias("money_sum")
+    return parts_total(*money_parts(c, "money")).alias("money_sum")
 
 
 def count_sum(c: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.functions.dates import DEFAULT_DATE_LAYOUTS, parse_date, week_start
-from loanlake.functions.text import count_sum, money_sum
+from loanlake.functions.text import count_sum, money_parts, money_sum, parts_total
 from loanlake.schemas import OVERVIEW_DIMENSIONS, PROCEED_COLUMNS
 from loanlake.session import shared_root
 
@@ -96,34 +96,37 @@ def lender_league_table(enriched: DataFrame, top: int = 25) -> DataFrame:
     shared_root(enriched.sparkSession)  # names the checkpoint folder where the session has none
     per_lender = (
         enriched.groupBy("ServicingLenderName")
-        .agg(F.count(F.lit(1)).alias("loan_count"), F.sum(cents(F.col(AMOUNT))).alias("_cents"))
+        .agg(F.count(F.lit(1)).alias("loan_count"), *money_parts(F.col(AMOUNT), "_part"))
+        .withColumn("approved_total", parts_total(F.col("_part_cents"), F.col("_part_rest")))
         .checkpoint()
     )
-    grand = per_lender.select(F.sum("_cents")).scalar()
+    grand = per_lender.select(parts_total(F.sum("_part_cents"), F.sum("_part_rest"))).scalar()
     ranked = per_lender.where(F.col("ServicingLenderName").isNotNull()).withColumn(
-        "rank", F.rank().over(Window.orderBy(F.col("_cents").desc_nulls_last())).cast("int")
+        "rank", F.rank().over(Window.orderBy(F.col("approved_total").desc_nulls_last())).cast("int")
     )
     return ranked.where(F.col("rank") <= top).select(
         "ServicingLenderName",
         "rank",
         "loan_count",
-        dollars(F.col("_cents")).alias("approved_total"),
-        (F.col("_cents").cast("double") / grand.cast("double")).alias("share"),
+        "approved_total",
+        F.try_divide("approved_total", grand).alias("share"),
     )
 
 
 def lender_state_share(enriched: DataFrame) -> DataFrame:
     """Each lender's loans and dollars per borrower state, with its share of the state."""
     pairs = enriched.groupBy("BorrowerState", "ServicingLenderName").agg(
-        F.count(F.lit(1)).alias("loan_count"), F.sum(cents(F.col(AMOUNT))).alias("_cents")
+        F.count(F.lit(1)).alias("loan_count"), *money_parts(F.col(AMOUNT), "_part")
     )
-    state_cents = F.sum("_cents").over(Window.partitionBy("BorrowerState"))
+    state = Window.partitionBy("BorrowerState")
+    approved = parts_total(F.col("_part_cents"), F.col("_part_rest"))
+    of_state = parts_total(F.sum("_part_cents").over(state), F.sum("_part_rest").over(state))
     return pairs.select(
         "BorrowerState",
         "ServicingLenderName",
         "loan_count",
-        dollars(F.col("_cents")).alias("approved_total"),
-        F.when(state_cents != 0, F.col("_cents").cast("double") / state_cents.cast("double")).alias("state_share"),
+        approved.alias("approved_total"),
+        F.try_divide(approved, of_state).alias("state_share"),
     )
 
 
@@ -132,13 +135,13 @@ def state_top_industries(enriched: DataFrame, top: int = 5) -> DataFrame:
     pairs = (
         enriched.where(F.col("BorrowerState").isNotNull() & F.col("NAICS_Title").isNotNull())
         .groupBy("BorrowerState", "NAICS_Title")
-        .agg(F.count(F.lit(1)).alias("loan_count"), F.coalesce(F.sum(cents(F.col(AMOUNT))), F.lit(0)).alias("_cents"))
+        .agg(F.count(F.lit(1)).alias("loan_count"), F.coalesce(money_sum(F.col(AMOUNT)), F.lit(0.0)).alias("approved_total"))
     )
-    w = Window.partitionBy("BorrowerState").orderBy(F.col("_cents").desc())
+    w = Window.partitionBy("BorrowerState").orderBy(F.col("approved_total").desc())
     return (
         pairs.withColumn("rank", F.rank().over(w).cast("int"))
         .where(F.col("rank") <= top)
-        .select("BorrowerState", "NAICS_Title", "rank", "loan_count", dollars(F.col("_cents")).alias("approved_total"))
+        .select("BorrowerState", "NAICS_Title", "rank", "loan_count", "approved_total")
     )
 
 
@@ -228,16 +231,16 @@ def cumulative_approvals_by_state(enriched: DataFrame, layouts: Sequence[str] =
         enriched.withColumn("approval_day", day)
         .where(F.col("approval_day").isNotNull())
         .groupBy("BorrowerState", "approval_day")
-        .agg(F.count(F.lit(1)).alias("day_loans"), F.coalesce(F.sum(cents(F.col(AMOUNT))), F.lit(0)).alias("_cents"))
+        .agg(F.count(F.lit(1)).alias("day_loans"), *money_parts(F.col(AMOUNT), "_part"))
     )
     w = Window.partitionBy("BorrowerState").orderBy("approval_day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select(
         "BorrowerState",
         "approval_day",
         "day_loans",
-        dollars(F.col("_cents")).alias("day_amount"),
+        F.coalesce(parts_total(F.col("_part_cents"), F.col("_part_rest")), F.lit(0.0)).alias("day_amount"),
         F.sum("day_loans").over(w).alias("cum_loans"),
-        dollars(F.sum("_cents").over(w)).alias("cum_amount"),
+        F.coalesce(parts_total(F.sum("_part_cents").over(w), F.sum("_part_rest").over(w)), F.lit(0.0)).alias("cum_amount"),
     )
 
 

@@ -16,8 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.functions.text import money_parts, parts_total
 from loanlake.operators.enrich import bounded_broadcast
-from loanlake.operators.reports import cents
 from loanlake.plans.reports import enriched_rows
 from loanlake.session import fresh_dir, shared_root
 from loanlake.sources.raw import loan_manifest
@@ -49,8 +49,8 @@ def add_files(spark: SparkSession, state_dir: str, enriched: DataFrame, files: D
             .groupBy("file_id", "NAICS_Title")
             .agg(
                 F.count(F.lit(1)).alias("loan_count"),
-                F.sum(cents(F.col("CurrentApprovalAmount"))).alias("approved_cents"),
-                F.sum(cents(F.col("ForgivenessAmount"))).alias("forgiven_cents"),
+                *money_parts(F.col("CurrentApprovalAmount"), "approved"),
+                *money_parts(F.col("ForgivenessAmount"), "forgiven"),
                 F.sum(F.col("JobsReported").cast("bigint")).alias("jobs_total"),
             )
         )
@@ -62,8 +62,8 @@ def add_files(spark: SparkSession, state_dir: str, enriched: DataFrame, files: D
         .groupBy("NAICS_Title")
         .agg(
             F.sum("loan_count").cast("bigint").alias("loan_count"),
-            (F.sum("approved_cents").cast("double") / 100.0).alias("approved_total"),
-            (F.sum("forgiven_cents").cast("double") / 100.0).alias("forgiven_total"),
+            parts_total(F.sum("approved_cents"), F.sum("approved_rest")).alias("approved_total"),
+            parts_total(F.sum("forgiven_cents"), F.sum("forgiven_rest")).alias("forgiven_total"),
             F.sum("jobs_total").cast("bigint").alias("jobs_total"),
         )
     )

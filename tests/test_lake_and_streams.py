@@ -396,9 +396,9 @@ def test_weekly_stream_drops_lines_behind_the_watermark(spark, tmp_path):
     manifest = spark.createDataFrame(
         [(i + 1, 0, f"landing/{n}") for i, n in enumerate(batches)], "file_id long, batch_id int, file_name string"
     ).withColumn("released_at", F.current_timestamp())
-    state, cp = str(tmp_path / "state"), str(tmp_path / "cp")
-    S.weekly_approvals(spark, str(source), manifest, state, cp).awaitTermination()
-    got = {r.week_start: (r.loan_count, r.approved_total, r.late_lines) for r in S.weekly_approvals_result(spark, state).collect()}
+    cp = str(tmp_path / "cp")
+    S.weekly_approvals(spark, str(source), manifest, cp).awaitTermination()
+    got = {r.week_start: (r.loan_count, r.approved_total, r.late_lines) for r in S.weekly_approvals_result(spark, cp).collect()}
     assert got == {dt.date(2020, 4, 27): (2, 20.0, 2), dt.date(2020, 7, 27): (1, 20.0, 0)}
 
 

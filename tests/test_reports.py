@@ -118,3 +118,16 @@ def test_money_sums_leave_no_amount_out(spark):
     got = dict(map(tuple, spark.createDataFrame(rows, "k string, v double").groupBy("k").agg(money_sum(F.col("v"))).collect()))
     assert got["big"] == 1e17 + 1.0 and got["cents"] == 0.3 and got["none"] is None
     assert got["odd"] != got["odd"] and got["endless"] == float("inf")
+
+
+def test_unusual_amounts_show_in_every_sum(spark):
+    from loanlake.operators import reports as R
+
+    # made-up loans: an amount that is no number, one too large for whole cents, and sums of zero
+    rows = [("A", "x", float("nan")), ("A", "x", 1.0), ("B", "y", 1e18), ("B", "y", 2.5), ("C", "z", 5.0), ("C", "w", -5.0)]
+    loans = spark.createDataFrame(rows, "BorrowerState string, ServicingLenderName string, CurrentApprovalAmount double")
+    shares = {(r.BorrowerState, r.ServicingLenderName): (r.approved_total, r.state_share) for r in R.lender_state_share(loans).collect()}
+    assert str(shares["A", "x"]) == "(nan, nan)" and shares["B", "y"] == (1e18 + 2.5, 1.0)
+    assert shares["C", "z"] == (5.0, None)
+    league = R.lender_league_table(loans.where("BorrowerState = 'C'")).collect()
+    assert [(r.ServicingLenderName, r.rank, r.share) for r in league] == [("z", 1, None), ("w", 2, None)]
