@@ -1,7 +1,8 @@
 """Removing lines that an earlier line of the corpus repeats, word for word or nearly.
 
 Lines of at least MIN_WORDS words also count as repeated if one word was changed, added or
-left out. To find such lines without comparing all pairs, every line gives out the variants
+left out, so a repeat differs in a tenth of its words at most. Only a line that stays can make
+another one go: whatever is removed, a line within that bound is still in the corpus. To find such lines without comparing all pairs, every line gives out the variants
 that arise when one of its words is deleted. Two lines of equal length that differ in one
 word have a variant in common, and a line with an added word has the other line as a
 variant. Equal variants meet by their hashes, and the words of both lines then decide.
@@ -12,6 +13,8 @@ out variants, which spares most lines the work.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,8 +52,8 @@ def _one_edit(a: str, b: str) -> Column:
 def _saved(df: DataFrame) -> DataFrame:
     """The rows, written to the shared folder and read back, as columns take little room there."""
     path = fresh_dir(df.sparkSession, "lines")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _met(df: DataFrame, key: str) -> DataFrame:
@@ -61,10 +64,12 @@ def _met(df: DataFrame, key: str) -> DataFrame:
 def _near_repeats(docs: DataFrame, kinds: DataFrame) -> DataFrame:
     """(place): lines that differ by one word from an earlier one. kinds: (place, halves) of different lines."""
     likely = _met(kinds.select("place", F.explode("halves").alias("half")), "half").select("place").distinct()
-    wanted = likely.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_list("place.line").alias("wanted"))
-    lines = docs.join(wanted, "doc").select("doc", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "value"))
+    wanted = likely.groupBy("place.doc", "place.row").agg(F.collect_list("place.line").alias("wanted"))
+    lines = docs.join(wanted, ["doc", "row"]).select(
+        "doc", "row", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "value")
+    )
     lines = lines.where(F.array_contains("wanted", F.col("line"))).select(
-        F.struct("doc", "line").alias("place"), _words("value").alias("words")
+        F.struct("doc", "row", "line").alias("place"), _words("value").alias("words")
     )
     lines = _saved(lines.dropDuplicates(["place"]))
 
@@ -76,34 +81,61 @@ def _near_repeats(docs: DataFrame, kinds: DataFrame) -> DataFrame:
     )
     variants = _saved(sized.select("place", "n", F.posexplode(deleted).alias("at", "variant")))
 
-    changed = _met(variants.select("place", F.xxhash64("n", "at", "variant").alias("change")), "change")
-    first = changed.groupBy("change").agg(F.min("place").alias("first"))
-    pairs = changed.join(first, "change").where("place > first").select("place", "first")
-
+    # Lines that are equal but for the word at one place are all within one word of each other.
+    changed = _met(variants.select("place", F.xxhash64("n", "at", "variant").alias("group")), "group")
+    # A line with a word more is near the shorter one, but not near others with a word more.
     whole = sized.select(F.col("place").alias("short"), F.xxhash64("words").alias("variant"))
     added = variants.select("place", "variant").join(whole, "variant").select("place", "short").distinct()
-    longer = added.where("place > short").select("place", F.col("short").alias("first"))
-    shorter = added.where("place < short").groupBy("short").agg(F.min("place").alias("first"))
-    pairs = pairs.unionByName(longer).unionByName(shorter.withColumnRenamed("short", "place")).distinct()
+    added = added.withColumn("group", F.xxhash64("place", "short"))
+    added = added.select("group", F.explode(F.array("place", "short")).alias("place"))
 
-    both = pairs.join(lines, "place").join(lines.toDF("first", "other"), "first")
+    pairs = _repeats_of_kept(changed.select("group", "place").unionByName(added))
+    both = pairs.join(lines, "place").join(lines.toDF("kept", "other"), "kept")
     return both.where(_one_edit("words", "other")).select("place").distinct()
 
 
+def _repeats_of_kept(near: DataFrame) -> DataFrame:
+    """(place, kept): lines that go, each with a line near it that stays. near: (group, place), lines near each other.
+
+    Lines are decided from the first to the last. One stays unless an earlier line near it stays,
+    so no line goes because of one that is gone itself. Each round decides every line whose
+    earlier neighbours are decided.
+    """
+    open_lines = _saved(near)
+    found = []
+    while not open_lines.isEmpty():
+        first = open_lines.groupBy("group").agg(F.min("place").alias("first"))
+        ahead = open_lines.join(first, "group").groupBy("place").agg(F.bool_and(F.col("place") == F.col("first")).alias("stays"))
+        stay = ahead.where("stays").select("place")
+        keepers = open_lines.join(stay, "place").select("group", F.col("place").alias("kept"))
+        gone = open_lines.join(keepers, "group").where("place > kept").groupBy("place").agg(F.min("kept").alias("kept"))
+        found.append(_saved(gone))
+        decided = stay.unionByName(found[-1].select("place"))
+        open_lines = _saved(open_lines.join(decided, "place", "left_anti"))
+    if not found:
+        return open_lines.select("place", F.col("place").alias("kept"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _row(text: Column) -> Column:
+    """Tells apart rows that share a key."""
+    return F.hash(text)
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, repeated): the numbers, from 0, of the lines that repeat an earlier line.
+    """(key, row, repeated): the numbers, from 0, of the lines that repeat an earlier line.
 
     Lines come in order of key and then position. Of equal lines the first stays. A line that
-    differs by one word from any earlier line goes with all its copies. Blank lines never
-    count. Rows that repeat a key count as one document. Documents without such lines and
-    NULL texts have no row.
+    differs by one word from an earlier line that stays goes with all its copies. Blank lines never
+    count. Rows that share a key are told apart by `row`, a hash of their text; rows with the same
+    key and text count as one. Documents without such lines and NULL texts have no row.
     """
-    docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "value"))
-    lines = lines.where(F.trim("value") != "").select("doc", "line", "value", _words("value").alias("words"))
+    docs = docs.select(F.col(key).alias("doc"), _row(F.col(text)).alias("row"), F.col(text).alias("text"))
+    lines = docs.select("doc", "row", F.posexplode(F.split("text", "\n")).alias("line", "value"))
+    lines = lines.where(F.trim("value") != "").select("doc", "row", "line", "value", _words("value").alias("words"))
     lines = lines.select("*", F.size("words").alias("n"))
     lines = lines.select(
-        F.struct("doc", "line").alias("place"),
+        F.struct("doc", "row", "line").alias("place"),
         # 96 bits tell different lines apart.
         F.struct(F.xxhash64("value").alias("a"), F.hash("value").alias("b")).alias("id"),
         F.when(F.col("n") >= MIN_WORDS, _half_keys("words", "n")).alias("halves"),
@@ -118,7 +150,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     exact = exact.join(near.select("id"), "id", "left_anti")
     gone = lines.select("place", "id").join(exact.unionByName(near), "id")
     gone = gone.where(F.col("keep").isNull() | (F.col("place") != F.col("keep")))
-    return gone.groupBy(F.col("place.doc").alias(key)).agg(F.array_sort(F.collect_set("place.line")).alias("repeated"))
+    return gone.groupBy(F.col("place.doc").alias(key), F.col("place.row").alias("row")).agg(
+        F.array_sort(F.collect_set("place.line")).alias("repeated")
+    )
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -126,8 +160,9 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     A document stays even if none of its lines do; its text is then empty.
     """
-    gone = repeated_lines(docs, key, text).toDF("gone_from", "gone")
+    gone = repeated_lines(docs, key, text).toDF("gone_from", "gone_row", "gone")
     kept = F.filter(F.split(docs[text], "\n"), lambda _, i: ~F.array_contains(gone["gone"], i))
     short = F.when(gone["gone"].isNull(), docs[text]).otherwise(F.array_join(kept, "\n"))
     columns = [short.alias(c) if c == text else docs[c] for c in docs.columns]
-    return docs.join(gone, docs[key] == gone["gone_from"], "left").select(*columns)
+    same = (docs[key] == gone["gone_from"]) & (_row(docs[text]) == gone["gone_row"])
+    return docs.join(gone, same, "left").select(*columns)
