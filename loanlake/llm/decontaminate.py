@@ -18,20 +18,24 @@ word. Items that are too short for this search are looked up as they are, from w
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_WORDS = 8  # shorter items have to occur without edits
 MIN_CHARACTERS = 16  # the same for scripts without spaces
 MAX_EDITS = 0.1  # of the item's characters
-KEYS = 24
+RECALL = 0.95  # of passages with that many edits
 STEPS_PER_KEY = 5
+# Chance that a passage with MAX_EDITS random edits still shares a given key, measured.
+KEY_SURVIVES = 0.055
+KEYS = math.ceil(math.log(1 - RECALL) / math.log(1 - KEY_SURVIVES))
 MIN_ALIKE = 0.5  # of the sampled steps; unrelated texts agree in a tenth to a third
 BLOCK_CHARS = 4_000_000  # benchmark text that one pass over the documents searches for
 WINDOWS_AT_A_TIME = 32_768
@@ -323,7 +327,38 @@ def find_benchmark_passages(
     return result
 
 
+def _distinct_words(text: str) -> Column:
+    """The different words of a text in lower case; a run of letters and digits is a word."""
+    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")), lambda w: w != "")
+
+
+def expected_by_chance(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(item, expected): for items too short to be searched with edits, how many documents hold their words anyway.
+
+    That is the number of documents times each word's share of them. docs: (text), benchmark: (item, text).
+    """
+    short = F.size(F.split(F.trim("text"), r"\s+")) < MIN_WORDS
+    items = benchmark.where(short).select("item", _distinct_words("text").alias("words")).where("size(words) > 0")
+    words = items.select("item", F.explode("words").alias("word"))
+    if words.isEmpty():
+        return words.select("item", F.lit(0.0).alias("expected"))
+    number = docs.count()
+    held = docs.select(F.explode(_distinct_words("text")).alias("word")).join(words.select("word").distinct(), "word", "left_semi")
+    share = held.groupBy("word").agg((F.count("*") / max(1, number)).alias("share"))
+    joint = F.exp(F.sum(F.log("share")))
+    return words.join(share, "word").groupBy("item").agg((joint * number).alias("expected"))
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns; NULL keys stay."""
-    hits = find_benchmark_passages(docs, benchmark, key, text).select(F.col(key).alias("held")).distinct()
+    """The documents that hold no benchmark item, with all their columns; NULL keys stay.
+
+    A short item, such as "Yes", proves nothing where its words are common. It counts only if fewer
+    than one document would hold its words by chance.
+    """
+    chance = expected_by_chance(
+        docs.select(F.col(text).alias("text")), benchmark.select(F.col("item_id").alias("item"), "text")
+    )
+    common = chance.where("expected >= 1").select(F.col("item").alias("item_id"))
+    hits = find_benchmark_passages(docs, benchmark, key, text).join(common, "item_id", "left_anti")
+    hits = hits.select(F.col(key).alias("held")).distinct()
     return docs.join(hits, docs[key] == hits["held"], "left_anti")
