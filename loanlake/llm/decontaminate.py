@@ -91,12 +91,13 @@ class Group:
         return kept
 
     def keys(self, samples: np.ndarray) -> Iterator[np.ndarray]:
+        packed = np.zeros((samples.shape[1], 8), np.uint8)  # the characters of a key, side by side
         for steps in self.chosen:
-            value = np.zeros(samples.shape[1], np.uint64)
-            for step in steps:
-                value = value << np.uint64(8) | samples[step]
-            value *= np.uint64(0x9E3779B97F4A7C15)
-            yield value ^ value >> np.uint64(32)
+            for place, step in enumerate(steps):
+                packed[:, place] = samples[step]
+            value = packed.view(np.uint64)[:, 0] * np.uint64(0x9E3779B97F4A7C15)
+            value ^= value >> np.uint64(32)
+            yield value
 
 
 def _bytes(text: str) -> np.ndarray:
@@ -186,7 +187,9 @@ def _alike(group: Group, samples: np.ndarray) -> Iterator[tuple[int, int]]:
         count = np.searchsorted(known, values[likely], "right") - low
         nth = np.arange(count.sum()) - np.repeat(count.cumsum() - count, count)
         pairs.append(np.repeat(likely, count) * len(group.items) + order[np.repeat(low, count) + nth])
-    for some in np.array_split(together := np.unique(np.concatenate(pairs)), 1 + len(together) // 100_000):
+    together = np.sort(np.concatenate(pairs))  # much faster here than np.unique
+    together = together[np.diff(together, prepend=-1) > 0]
+    for some in np.array_split(together, 1 + len(together) // 100_000):
         window, item = np.divmod(some, len(group.items))
         alike = (samples[:, window] == group.samples[:, item]).mean(axis=0) >= MIN_ALIKE
         yield from zip(window[alike].tolist(), item[alike].tolist(), strict=True)
