@@ -13,8 +13,6 @@ out variants, which spares most lines the work.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,20 +99,21 @@ def _repeats_of_kept(near: DataFrame) -> DataFrame:
     so no line goes because of one that is gone itself. Each round decides every line whose
     earlier neighbours are decided.
     """
-    open_lines = _saved(near)
-    found = []
-    while not open_lines.isEmpty():
-        first = open_lines.groupBy("group").agg(F.min("place").alias("first"))
-        ahead = open_lines.join(first, "group").groupBy("place").agg(F.bool_and(F.col("place") == F.col("first")).alias("stays"))
+    near = _saved(near)
+    undecided = near.select("place").distinct().count()
+    decided = _saved(near.select("place", F.col("place").alias("kept")).limit(0))
+    while undecided:
+        # One table a round, as every job costs the driver memory.
+        still = near.join(decided, "place", "left_anti")
+        first = still.groupBy("group").agg(F.min("place").alias("first"))
+        ahead = still.join(first, "group").groupBy("place").agg(F.bool_and(F.col("place") == F.col("first")).alias("stays"))
         stay = ahead.where("stays").select("place")
-        keepers = open_lines.join(stay, "place").select("group", F.col("place").alias("kept"))
-        gone = open_lines.join(keepers, "group").where("place > kept").groupBy("place").agg(F.min("kept").alias("kept"))
-        found.append(_saved(gone))
-        decided = stay.unionByName(found[-1].select("place"))
-        open_lines = _saved(open_lines.join(decided, "place", "left_anti"))
-    if not found:
-        return open_lines.select("place", F.col("place").alias("kept"))
-    return reduce(DataFrame.unionByName, found)
+        keepers = still.join(stay, "place").select("group", F.col("place").alias("kept"))
+        gone = still.join(keepers, "group").where("place > kept").groupBy("place").agg(F.min("kept").alias("kept"))
+        new = _saved(stay.select("place", F.col("place").alias("kept")).unionByName(gone))
+        undecided -= new.count()
+        decided = decided.unionByName(new)
+    return decided.where("place != kept")
 
 
 def _row(text: Column) -> Column:
