@@ -5,6 +5,10 @@ of open positions, bounded by the longest piece. As soon as all surviving paths
 one boundary, the pieces before it are final and leave the window, so memory doesn't grow
 with the length of a text.
 
+In a byte-pair model the scores only order the merges, and a sum of them means nothing. There
+the search accepts a piece only behind a piece that the merges leave beside it. One path to each
+boundary remains, and it is the model's own encoding.
+
 A vocabulary whose pieces carry the space mark only in front can't join two words. The
 start of a word is then such a boundary in every text, so texts are cut there, and the
 pieces of words seen lately are kept for reuse.
@@ -14,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 from ahocorasick import Automaton
 from pyspark import SparkFiles
@@ -28,6 +32,7 @@ from loanlake.llm.rows import map_rows
 SPACE = "▁"
 WORDS_KEPT = 250_000
 LONGEST_KEPT = 64
+NEIGHBOURS_KEPT = 500_000
 UNKNOWN = -1
 UNREACHED = -1e300
 # Scores below this mark pieces that only complete the vocabulary, such as runs of spaces.
@@ -55,7 +60,14 @@ def _word_pattern(pieces: Iterable[str]) -> re.Pattern[str] | None:
 class Vocabulary:
     """Pieces, scores and special ids of a SentencePiece model file."""
 
-    def __init__(self, pieces: dict[str, tuple[int, float]], unknown: int, byte_ids: list[int] | None):
+    def __init__(
+        self, pieces: dict[str, tuple[int, float]], unknown: int, byte_ids: list[int] | None, merges: bool = False
+    ):
+        """merges: whether the scores are the order of a byte-pair model's merges."""
+        self.merges = merges
+        self.scores = {p: score for p, (_, score) in pieces.items()}
+        self.piece_of = {i: p for p, (i, _) in pieces.items()} | {UNKNOWN: ""}
+        self.may_follow = lru_cache(NEIGHBOURS_KEPT)(self._may_follow)
         self.longest = max(map(len, pieces), default=1)
         self.unknown = unknown
         self.byte_ids = byte_ids
@@ -83,27 +95,32 @@ class Vocabulary:
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))
         }
         byte_ids = [i for i in ids if model.is_byte(i)]
-        return cls(pieces, model.unk_id(), byte_ids if len(byte_ids) == 256 else None)
-
-    def search_word(self, text: str) -> list[int]:
-        """The same as search, for a short text that needs no window."""
-        scores = [0.0] + [UNREACHED] * len(text)
-        back: list[tuple[int, int]] = [(0, 0)] * len(scores)
-        for last, (size, score, piece) in self.matcher.iter(text):
-            last += 1
-            total = scores[last - size] + score
-            if total > scores[last]:
-                scores[last] = total
-                back[last] = (size, piece)
-        if min(scores) < UNREACHED / 2:  # holds a character without a piece
-            return list(self.search(text))
-        return self._ids(back, len(text), text, 0)
+        # Merges are numbered; other models score pieces by the logarithm of their frequency.
+        merges = all(score.is_integer() for _, score in pieces.values())
+        return cls(pieces, model.unk_id(), byte_ids if len(byte_ids) == 256 else None, merges)
+
+    def merged(self, text: str) -> list[str]:
+        """The pieces that remain of a short text after all merges, the best and leftmost first."""
+        parts = list(text)
+        while len(parts) > 1:
+            ranks = [self.scores.get(a + b, UNREACHED) for a, b in zip(parts, parts[1:], strict=False)]
+            best = max(ranks)
+            if best == UNREACHED:
+                break
+            at = ranks.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def _may_follow(self, before: int, piece: int) -> bool:
+        """Whether the merges leave both pieces as they are; UNKNOWN stands for no piece before."""
+        both = [self.piece_of[before], self.piece_of[piece]]
+        return self.merged("".join(both)) == [p for p in both if p]
 
     def search(self, text: str) -> Iterator[int]:
         """Ids of the best segmentation, given out as soon as they are final."""
         base = 0  # everything before this boundary was given out
         scores: list[float] = [0.0]  # best score up to each boundary from base on
-        back: list[tuple[int, int]] = [(0, 0)]  # length and id of the last piece on that path
+        back: list[tuple[int, int]] = [(0, UNKNOWN)]  # length and id of the last piece on that path
         for last, (size, score, piece) in self.matcher.iter(text):
             at = last - base  # boundary in front of the match's last character
             while len(scores) <= at:  # no piece ends there: the character stands alone
@@ -116,9 +133,11 @@ class Vocabulary:
                 del scores[:shared], back[:shared]
             if size > at + 1:
                 continue  # would start in front of a final boundary; no surviving path does
+            if self.merges and not self.may_follow(back[at + 1 - size][1], piece):
+                continue
             total = scores[at + 1 - size] + score
             if len(scores) == at + 1:
-                lone = scores[at] + self.unknown_score
+                lone = UNREACHED if self.merges else scores[at] + self.unknown_score
                 scores.append(max(total, lone))
                 back.append((size, piece) if total >= lone else (1, UNKNOWN))
             elif total > scores[at + 1]:
@@ -177,7 +196,7 @@ class Vocabulary:
         for word in self.word.findall((part if part[:1] == " " else " " + part).replace(" ", SPACE)):
             known = self.words.get(word) or self.older.get(word)
             if not known:
-                known = tuple(self.search_word(word) if len(word) <= LONGEST_KEPT else self.search(word))
+                known = tuple(self.search(word))
                 self._keep(word, known)
             found += known
         return self._keep(part, tuple(found))
