@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import cache, lru_cache
+from functools import cache
 
 from ahocorasick import Automaton
 from pyspark import SparkFiles
@@ -67,7 +67,9 @@ class Vocabulary:
         self.merges = merges
         self.scores = {p: score for p, (_, score) in pieces.items()}
         self.piece_of = {i: p for p, (i, _) in pieces.items()} | {UNKNOWN: ""}
-        self.may_follow = lru_cache(NEIGHBOURS_KEPT)(self._may_follow)
+        # By both ids in one number, small enough to be quick.
+        self.neighbours: dict[int, bool] = {}
+        self.ids = max(self.piece_of) + 1
         self.longest = max(map(len, pieces), default=1)
         self.unknown = unknown
         self.byte_ids = byte_ids
@@ -114,10 +116,43 @@ class Vocabulary:
     def _may_follow(self, before: int, piece: int) -> bool:
         """Whether the merges leave both pieces as they are; UNKNOWN stands for no piece before."""
         both = [self.piece_of[before], self.piece_of[piece]]
-        return self.merged("".join(both)) == [p for p in both if p]
+        if len(self.neighbours) >= NEIGHBOURS_KEPT:
+            self.neighbours.clear()
+        self.neighbours[before * self.ids + piece] = fits = self.merged("".join(both)) == [p for p in both if p]
+        return fits
 
     def search(self, text: str) -> Iterator[int]:
         """Ids of the best segmentation, given out as soon as they are final."""
+        return self._search_merges(text) if self.merges else self._search_scores(text)
+
+    def _search_merges(self, text: str) -> Iterator[int]:
+        base = 0  # everything before this boundary was given out
+        back: list[tuple[int, int]] = [(0, UNKNOWN)]  # length and id of the only piece that can end there
+        reached = 1  # the first boundary without such a piece
+        known, ids, window = self.neighbours.get, self.ids, 4 * self.longest
+        for last, (size, _, piece) in self.matcher.iter(text):
+            end = last + 1 - base
+            if end < reached:
+                continue
+            if end > reached:  # no piece ended there: the characters stand alone
+                back += [(1, UNKNOWN)] * (end - reached)
+                reached = end
+            if end > window:
+                shared = self._shared(back, end - 1)
+                yield from self._ids(back, shared, text, base)
+                base += shared
+                end = reached = end - shared
+                del back[:shared]
+            if size <= end:
+                before = back[end - size][1]
+                fits = known(before * ids + piece)
+                if fits or (fits is None and self._may_follow(before, piece)):
+                    back.append((size, piece))
+                    reached += 1
+        back += [(1, UNKNOWN)] * (len(text) - base + 1 - reached)
+        yield from self._ids(back, len(text) - base, text, base)
+
+    def _search_scores(self, text: str) -> Iterator[int]:
         base = 0  # everything before this boundary was given out
         scores: list[float] = [0.0]  # best score up to each boundary from base on
         back: list[tuple[int, int]] = [(0, UNKNOWN)]  # length and id of the last piece on that path
@@ -133,11 +168,9 @@ class Vocabulary:
                 del scores[:shared], back[:shared]
             if size > at + 1:
                 continue  # would start in front of a final boundary; no surviving path does
-            if self.merges and not self.may_follow(back[at + 1 - size][1], piece):
-                continue
             total = scores[at + 1 - size] + score
             if len(scores) == at + 1:
-                lone = UNREACHED if self.merges else scores[at] + self.unknown_score
+                lone = scores[at] + self.unknown_score
                 scores.append(max(total, lone))
                 back.append((size, piece) if total >= lone else (1, UNKNOWN))
             elif total > scores[at + 1]:
@@ -189,15 +222,21 @@ class Vocabulary:
         return ids
 
     def _pieces(self, part: str) -> tuple[int, ...]:
-        """Ids of a part of a text: a word without its space, or with all spaces before it."""
+        """Ids of a part of a text: a word without its space, or with all spaces before it.
+
+        What follows a space is kept under its text without that space, and what follows other
+        characters under its text and a space behind it, as its pieces differ.
+        """
         if part in self.older:
             return self._keep(part, self.older[part])
+        if part.isalpha():
+            return self._keep(part, tuple(self.search(SPACE + part)))
         found: list[int] = []
         for word in self.word.findall((part if part[:1] == " " else " " + part).replace(" ", SPACE)):
-            known = self.words.get(word) or self.older.get(word)
+            key = word[1:] if word[0] == SPACE else word + " "
+            known = self.words.get(key) or self.older.get(key)
             if not known:
-                known = tuple(self.search(word))
-                self._keep(word, known)
+                known = self._keep(key, tuple(self.search(word)))
             found += known
         return self._keep(part, tuple(found))
 
