@@ -29,7 +29,6 @@ from loanlake.llm.rows import map_blocks
 # Labelled rows that the model is fitted on at most, the first by hash of their keys.
 TOXIC_ROWS = 3_000
 CLEAN_ROWS = 12_000
-ENTRIES = 5_000
 # Evidence for an entry: twice this is a likelihood-ratio statistic. High, as very many
 # words and beginnings are tried.
 LEAST_EVIDENCE = 14.0
@@ -131,9 +130,12 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def learn_lexicon(texts: DataFrame) -> Lexicon:
-    """A lexicon from (text, toxic) rows, a bounded sample; a quarter of them sets the score's curve."""
+    """A lexicon from (text, toxic) rows, a bounded sample; a quarter of them sets the score's curve.
+
+    A text that is labelled both ways counts as toxic.
+    """
     aside = F.pmod(F.xxhash64("text", F.lit("curve")), F.lit(4)) == 0
-    texts = texts.dropDuplicates(["text"]).select("text", "toxic").checkpoint()
+    texts = texts.groupBy("text").agg(F.max("toxic").alias("toxic")).checkpoint()
     kept = texts.where(~aside)
     sizes = {r["toxic"]: r["count"] for r in kept.groupBy("toxic").count().collect()}
     weights = {fold(w): INSULT_WEIGHT for w in INSULTS}
@@ -146,7 +148,7 @@ def learn_lexicon(texts: DataFrame) -> Lexicon:
         counts = counts.withColumn("evidence", F.col("t") * F.log(F.col("t") / n / share) + clean_part)
         odds = F.log((F.col("t") + 0.5) / (sizes[True] + 1)) - F.log((F.col("c") + 0.5) / (sizes[False] + 1))
         telling = counts.where((F.col("t") / n > 2 * share) & (F.col("evidence") >= LEAST_EVIDENCE) & (odds > 2))
-        for row in telling.orderBy(F.desc("evidence"), "entry").limit(ENTRIES).select("entry", odds.alias("odds")).collect():
+        for row in telling.select("entry", odds.alias("odds")).collect():
             weights[row["entry"]] = row["odds"]
     lexicon = Lexicon(weights)
     seen = _evidence(texts.where(aside), "toxic", "boolean", lexicon).collect()
@@ -214,5 +216,5 @@ def _curve(lexicon: Lexicon) -> Column:
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, key: str = "doc_id", text: str = "text", most: float = 0.7) -> DataFrame:
     """The documents that score below `most`, with all their columns."""
-    toxic = score_toxicity(docs, lexicon, key, text).where(F.col("score") >= most).select(F.col(key).alias("toxic_key"))
-    return docs.join(toxic.distinct(), docs[key] == F.col("toxic_key"), "left_anti")
+    toxic = score_toxicity(docs, lexicon, key, text).where(F.col("score") >= most)
+    return docs.join(toxic.select(key).distinct(), key, "left_anti").select(*docs.columns)

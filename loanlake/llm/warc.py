@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from loanlake.session import fresh_dir
 
 LEAST_BYTES = 100  # smaller payloads cost less than a reference
-RECORDS_PER_FILE = 10_000
+# An archive is read as a whole, so its size is bounded: pages of similar sizes share archives,
+# and the largest of them decides how many fit. A page beyond the last size has its own.
+ARCHIVE_BYTES = 512 << 20
+PAGE_SIZES = (48 << 10, 1 << 20, 32 << 20)
 END = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -93,8 +96,15 @@ def write_archives(
         F.lit(END),
         "block",
     )
-    records = joined.withColumn("block", block).select(record.alias("record"))
-    records.write.option("lineSep", END * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records = joined.withColumn("block", block)
+    least = 0
+    for most in (*PAGE_SIZES, None):
+        own = records.where(F.col("bytes") >= least)
+        own = own if most is None else own.where(F.col("bytes") < most)
+        fitting = 1 if most is None else max(1, ARCHIVE_BYTES // most)
+        writer = own.select(record.alias("record")).write.mode("append" if least else "errorifexists")
+        writer.option("lineSep", END * 2).option("maxRecordsPerFile", fitting).text(path)
+        least = most
 
 
 def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
