@@ -33,6 +33,8 @@ WINDOW = 20
 # Bits per character that a window must reach. A window of 20 characters has 4.32 at most;
 # random hexadecimal strings have about 3.4, random base64 about 4.1, words about 3.4.
 THRESHOLDS = {"digits": 2.9, "hex": 3.1, "letters": 3.5, "mixed": 3.7}
+# Share of usual pairs among a window's neighbouring letters, above which it counts as words.
+WORDS_FROM = {"letters": 0.5, "mixed": 0.65}
 CLASSES = (
     ("digits", re.compile(r"[0-9]+")),
     ("hex", re.compile(r"[0-9a-fA-F]+")),
@@ -87,17 +89,21 @@ def entropy_spans(text: str, window: int, threshold: float) -> list[tuple[int, i
     return spans
 
 
-def unlike_words(text: str, window: int, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Merged parts of the spans where at most half of a window's neighbouring letters are usual pairs."""
-    text = text.lower()
-    usual = [0]
-    for pair in zip(text, text[1:], strict=False):
-        usual.append(usual[-1] + ("".join(pair) in USUAL or not "".join(pair).isalpha()))
+def unlike_words(text: str, window: int, spans: list[tuple[int, int]], most: float) -> list[tuple[int, int]]:
+    """Merged parts of the spans where at most this share of a window's neighbouring letters are usual pairs.
+
+    A capital behind a small letter starts a new word, so these two are no pair.
+    """
+    pairs, usual = [0], [0]
+    for a, b in zip(text, text[1:], strict=False):
+        pair = a.isalpha() and b.isalpha() and not (a.islower() and b.isupper())
+        pairs.append(pairs[-1] + pair)
+        usual.append(usual[-1] + (pair and (a + b).lower() in USUAL))
     found: list[tuple[int, int]] = []
     for first, last in spans:
         for start in range(first, last - window + 1):
             end = start + window
-            if 2 * (usual[end - 1] - usual[start]) <= window - 1:
+            if usual[end - 1] - usual[start] <= most * (pairs[end - 1] - pairs[start]):
                 if found and start <= found[-1][1]:
                     found[-1] = (found[-1][0], end)
                 else:
@@ -129,7 +135,9 @@ def find_secrets(
             continue
         kind = next((name for name, pattern in CLASSES if pattern.fullmatch(value)), "mixed")
         spans = entropy_spans(value, window, THRESHOLDS[kind])
-        for start, end in unlike_words(value, window, spans) if kind == "letters" else spans:
+        if spans and kind in WORDS_FROM:
+            spans = unlike_words(value, window, spans, WORDS_FROM[kind])
+        for start, end in spans:
             if not any(s < at + end and at + start < e for _, s, e in base):
                 found.append(("entropy", at + start, at + end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
