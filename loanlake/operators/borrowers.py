@@ -188,13 +188,13 @@ def near_duplicate_names(typed_lines: DataFrame, threshold: float = 0.8) -> Data
         "zip5",
         "name_key",
         n.alias("size"),
-        F.transform("_ordered", lambda x: x["gram"]).alias("grams"),
         F.transform(F.slice("_ordered", F.lit(1), n - F.ceil(F.lit(threshold) * n) + 1), lambda x: x["gram"]).alias(
             "prefix"
         ),
     ).checkpoint()
-    side = per_name.select("zip5", "name_key", "size", "grams", F.explode("prefix").alias("gram"))
-    a, b = side.alias("a"), side.alias("b")
+    side = per_name.select("zip5", "name_key", "size", F.explode("prefix").alias("gram"))
+    # Spark takes a checkpointed table for small, and would send all its names to every executor.
+    a, b = side.alias("a"), side.hint("merge").alias("b")
     cand = (
         a.join(b, (F.col("a.zip5") == F.col("b.zip5")) & (F.col("a.gram") == F.col("b.gram")))
         .where(
@@ -202,19 +202,11 @@ def near_duplicate_names(typed_lines: DataFrame, threshold: float = 0.8) -> Data
             & (F.col("b.size") >= F.lit(threshold) * F.col("a.size"))
             & (F.col("a.size") >= F.lit(threshold) * F.col("b.size"))
         )
-        .select(
-            F.col("a.zip5").alias("zip5"),
-            F.col("a.name_key").alias("name_a"),
-            F.col("b.name_key").alias("name_b"),
-            F.col("a.grams").alias("ga"),
-            F.col("b.grams").alias("gb"),
-        )
-        .dropDuplicates(["zip5", "name_a", "name_b"])
+        .groupBy("a.zip5", F.col("a.name_key").alias("name_a"), F.col("b.name_key").alias("name_b"))
+        .agg(F.first(F.col("a.size") + F.col("b.size")).alias("sizes"))
     )
-    scored = cand.select(
-        "zip5",
-        "name_a",
-        "name_b",
-        (F.size(F.array_intersect("ga", "gb")) / F.size(F.array_union("ga", "gb"))).alias("similarity"),
+    common = F.size(F.array_intersect(name_trigrams(F.col("name_a")), name_trigrams(F.col("name_b"))))
+    scored = cand.withColumn("_common", common).select(
+        "zip5", "name_a", "name_b", (F.col("_common") / (F.col("sizes") - F.col("_common"))).alias("similarity")
     )
     return scored.where(F.col("similarity") >= threshold)

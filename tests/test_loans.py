@@ -114,6 +114,12 @@ def test_near_duplicates_are_exact(spark):
     assert all(abs(got[k] - expect[k]) < 1e-12 for k in got)
 
 
+def test_near_duplicates_send_no_table_of_names_to_all(spark, capsys):
+    df = spark.createDataFrame([("1", "ACME FARM", "10001")], "LoanNumber string, BorrowerName string, BorrowerZip string")
+    B.near_duplicate_names(df).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_exact_median_spreads_a_hot_group(spark):
     random.seed(3)
     rows = [("hot", float(random.randint(1, 10_000))) for _ in range(5000)]
