@@ -411,6 +411,23 @@ def test_first_seen_stream_counts_every_line(spark, landing):
     assert got == {"0000000001": (1, 1), "0000000002": (1, 1), "0000000003": (2, 2), "0000000004": (3, 1)}
 
 
+def test_streams_keep_few_partitions_of_state(spark, landing):
+    root, manifest, codes = landing
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        for run in (
+            lambda cp: S.first_seen_loans(spark, f"{root}/landing", manifest, tempfile.mkdtemp() + "/f", cp),
+        ):
+            checkpoint = tempfile.mkdtemp() + "/cp"
+            run(checkpoint).awaitTermination()
+            held = [d for d in os.listdir(f"{checkpoint}/state/0") if d.isdigit()]
+            assert 1 <= len(held) <= max(S.LEAST_PARTITIONS, spark.sparkContext.defaultParallelism)
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "300"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_loading_from_the_command_line(spark, landing):
     from loanlake.__main__ import main
 
