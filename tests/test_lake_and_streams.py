@@ -418,6 +418,7 @@ def test_streams_keep_few_partitions_of_state(spark, landing):
     try:
         for run in (
             lambda cp: S.first_seen_loans(spark, f"{root}/landing", manifest, tempfile.mkdtemp() + "/f", cp),
+            lambda cp: S.industry_totals(spark, f"{root}/landing", manifest, codes, tempfile.mkdtemp() + "/t", cp),
         ):
             checkpoint = tempfile.mkdtemp() + "/cp"
             run(checkpoint).awaitTermination()
