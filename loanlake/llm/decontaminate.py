@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 MIN_WORDS = 8  # shorter items have to occur without edits
 MIN_CHARACTERS = 16  # the same for scripts without spaces
 MAX_EDITS = 0.1  # of the item's characters
+COMMON = 0.001  # of the documents; a short item whose words are in so many by chance proves nothing
 RECALL = 0.95  # of passages with that many edits
 STEPS_PER_KEY = 5
 # Chance that a passage with MAX_EDITS random edits still shares a given key, measured.
@@ -336,9 +337,10 @@ def _distinct_words(text: str) -> Column:
 
 
 def expected_by_chance(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(item, expected): for items too short to be searched with edits, how many documents hold their words anyway.
+    """(item, expected): for items too short to be searched with edits, the share of documents that hold their words anyway.
 
-    That is the number of documents times each word's share of them. docs: (text), benchmark: (item, text).
+    That is the product of each word's share, so it doesn't depend on how many documents there are.
+    docs: (text), benchmark: (item, text).
     """
     short = F.size(F.split(F.trim("text"), r"\s+")) < MIN_WORDS
     items = benchmark.where(short).select("item", _distinct_words("text").alias("words")).where("size(words) > 0")
@@ -348,20 +350,19 @@ def expected_by_chance(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     number = docs.count()
     held = docs.select(F.explode(_distinct_words("text")).alias("word")).join(words.select("word").distinct(), "word", "left_semi")
     share = held.groupBy("word").agg((F.count("*") / max(1, number)).alias("share"))
-    joint = F.exp(F.sum(F.log("share")))
-    return words.join(share, "word").groupBy("item").agg((joint * number).alias("expected"))
+    return words.join(share, "word").groupBy("item").agg(F.exp(F.sum(F.log("share"))).alias("expected"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that hold no benchmark item, with all their columns; NULL keys stay.
 
-    A short item, such as "Yes", proves nothing where its words are common. It counts only if fewer
-    than one document would hold its words by chance.
+    A short item, such as "Yes", proves nothing where its words are common. It counts only if a
+    share of documents below COMMON would hold its words by chance.
     """
     chance = expected_by_chance(
         docs.select(F.col(text).alias("text")), benchmark.select(F.col("item_id").alias("item"), "text")
     )
-    common = chance.where("expected >= 1").select(F.col("item").alias("item_id"))
+    common = chance.where(F.col("expected") >= COMMON).select(F.col("item").alias("item_id"))
     hits = find_benchmark_passages(docs, benchmark, key, text).join(common, "item_id", "left_anti")
     hits = hits.select(F.col(key).alias("held")).distinct()
     return docs.join(hits, docs[key] == hits["held"], "left_anti")
