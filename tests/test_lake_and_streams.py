@@ -411,6 +411,16 @@ def test_first_seen_stream_counts_every_line(spark, landing):
     assert got == {"0000000001": (1, 1), "0000000002": (1, 1), "0000000003": (2, 2), "0000000004": (3, 1)}
 
 
+def test_several_tasks_load_a_streamed_file(spark, landing):
+    root, manifest, codes = landing
+    write_file(f"{root}/landing/b.csv", [loan_line(f"{i:010d}") for i in range(60)])
+    lake = tempfile.mkdtemp() + "/lake"
+    S.ingest_to_lake(spark, f"{root}/landing", manifest, codes, lake, tempfile.mkdtemp() + "/cp").awaitTermination()
+    rows = L.read_lake(spark, lake).where("batch_id = 1")
+    assert rows.select("LoanNumber").distinct().count() == 60
+    assert len(rows.inputFiles()) > 1
+
+
 def test_streams_keep_few_partitions_of_state(spark, landing):
     root, manifest, codes = landing
     usual = spark.conf.get("spark.sql.shuffle.partitions")
