@@ -131,32 +131,25 @@ def roll_back(spark: SparkSession, lake: str, batch_id: int, keep_days: int = V.
     V.note(spark, lake, "restored", {int(batch_id): version})
 
 
-def append_load(enriched: DataFrame, lake: str, load: str, interrupted: bool = False) -> None:
-    """Add one load's rows, tagged with batch_id, to their batches, but for files that these already hold.
+def append_load(enriched: DataFrame, lake: str, load: str, held: set[tuple[int, int]]) -> None:
+    """Add one load's rows, tagged with batch_id, to their batches, but for the `held` (batch_id, file_id) pairs.
 
-    `load` becomes part of the data files' names. When an earlier try of the same load may
-    have been cut off (`interrupted`), whatever it left in the lake is taken out first.
+    `load` becomes part of the data files' names, by which `remove_load` finds them.
     """
-    spark = enriched.sparkSession
-    if interrupted:
-        remove_load(spark, lake, load)
-    rows = stored(enriched, "batch_id").persist()  # read once for its few files and once for its rows
-    files = [(r.batch_id, r[SOURCE]) for r in rows.select("batch_id", SOURCE).distinct().collect()]
-    held = held_files(spark, lake, files)
-    new = rows.where(~F.coalesce(F.col(SOURCE).isin(held), F.lit(False))) if held else rows
-    if len(held) < len(files):
-        new.write.mode("append").option("mapreduce.output.basename", f"part-{load}").partitionBy("batch_id").parquet(lake)
-    rows.unpersist()
-
-
-def held_files(spark: SparkSession, lake: str, files: list[tuple[int, int]]) -> list[int]:
-    """Which of the (batch_id, file_id) pairs have rows in the lake; opens only their batches."""
+    rows = stored(enriched, "batch_id")
+    if held:
+        known = F.broadcast(rows.sparkSession.createDataFrame(sorted(held), f"batch_id int, {SOURCE} bigint"))
+        same = (rows["batch_id"] == known["batch_id"]) & (rows[SOURCE] == known[SOURCE])
+        rows = rows.join(known, same, "left_anti")
+    rows.write.mode("append").option("mapreduce.output.basename", f"part-{load}").partitionBy("batch_id").parquet(lake)
+
+
+def held_files(spark: SparkSession, lake: str) -> set[tuple[int, int]]:
+    """The (batch_id, file_id) pairs with rows in the lake: one for each delivered file, so this is metadata."""
     rows = stored_rows(spark, lake)
-    if rows is None or not files:
-        return []
-    batches, ids = {b for b, _ in files}, {f for _, f in files if f is not None}
-    found = rows.where(F.col("batch_id").isin(batches) & F.col(SOURCE).isin(ids)).select("batch_id", SOURCE).distinct()
-    return [r[SOURCE] for r in found.collect() if (r.batch_id, r[SOURCE]) in files]
+    if rows is None:
+        return set()
+    return {tuple(r) for r in rows.where(F.col(SOURCE).isNotNull()).select("batch_id", SOURCE).distinct().collect()}
 
 
 def remove_load(spark: SparkSession, lake: str, load: str) -> None:

@@ -421,6 +421,23 @@ def test_several_tasks_load_a_streamed_file(spark, landing):
     assert len(rows.inputFiles()) > 1
 
 
+def test_a_backlog_of_files_takes_few_micro_batches(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    names = [f"{i}.csv" for i in range(S.FILES_PER_LOAD + 2)]
+    for i, name in enumerate(names):
+        write_file(str(tmp_path / "landing" / name), [loan_line(f"{i:010d}", code="5")])
+    (tmp_path / "codes.csv").write_text("NAICS_code,NAICS_Title\n111111,Farming\n")
+    manifest = spark.createDataFrame(
+        [(i, i % 3, f"landing/{n}") for i, n in enumerate(names)], "file_id long, batch_id int, file_name string"
+    ).withColumn("released_at", F.current_timestamp())
+    lake, cp = str(tmp_path / "lake"), str(tmp_path / "cp")
+    S.ingest_to_lake(spark, str(tmp_path / "landing"), manifest, str(tmp_path / "codes.csv"), lake, cp).awaitTermination()
+    assert {(r.batch_id, r.file_id): r.rows for r in L.rows_per_file(spark, lake).collect()} == {
+        (i % 3, i): 1 for i in range(len(names))
+    }
+    assert len([p for p in os.listdir(f"{cp}/commits") if p.isdigit()]) == 2
+
+
 def test_streams_keep_few_partitions_of_state(spark, landing):
     root, manifest, codes = landing
     usual = spark.conf.get("spark.sql.shuffle.partitions")
