@@ -180,21 +180,19 @@ def unmatched_industry_codes(raw_lines: DataFrame, typed_lookup: DataFrame) -> D
     )
 
 
+def line_digest() -> Column:
+    """SHA-256 of a line's 53 fields, written as a JSON list, which tells NULL from text and each field from the next."""
+    return F.unhex(F.sha2(F.to_json(F.array(*LOAN_COLUMNS)), 256))
+
+
 def duplicate_loan_lines(raw_lines: DataFrame) -> DataFrame:
     """Groups of lines identical in all 53 fields within one file, with their size.
 
-    Two passes keep the shuffle small: lines are first grouped by (file, loan, 64-bit hash
-    of all fields), which moves three narrow columns; only the few groups with more than
-    one line are then grouped on the full field texts, so hash collisions cannot merge
-    different lines.
+    Lines meet by a digest of their fields, so only three narrow columns are shuffled, however
+    many lines are copies.
     """
-    keyed = raw_lines.select("file_id", "LoanNumber", F.xxhash64(*LOAN_COLUMNS).alias("_h"))
-    candidates = keyed.groupBy("file_id", "LoanNumber", "_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    suspects = raw_lines.withColumn("_h", F.xxhash64(*LOAN_COLUMNS)).join(
-        candidates.select("file_id", "LoanNumber", "_h"), ["file_id", "LoanNumber", "_h"], "left_semi"
-    )
     return (
-        suspects.groupBy("file_id", *LOAN_COLUMNS)
+        raw_lines.groupBy("file_id", "LoanNumber", line_digest().alias("_digest"))
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("file_id", "LoanNumber", "copies")

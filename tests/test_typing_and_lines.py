@@ -137,3 +137,20 @@ def test_title_search_casefold(spark):
     assert got == ["1", "2"]
     assert sorted(r.NAICS_code for r in title_search(rows, "CAFE").collect()) == ["5"]
     assert sorted(r.NAICS_code for r in title_search(rows, "").collect()) == ["1", "2", "3", "5"]
+
+
+def test_copies_are_found_without_moving_whole_lines(spark, capsys):
+    from loanlake.operators.quality import duplicate_loan_lines
+
+    # made-up lines for the test: (loan, two neighbouring fields, file)
+    told = [
+        ("1", "a", "b", 1), ("1", "a", "b", 1), ("1", "a", "b", 2), ("1", "ab", None, 1), ("1", None, "ab", 1),
+        ("2", None, "x", 1), ("2", None, "x", 1), ("2", None, "x", 1), ("2", "", "x", 1), ("3", 'a","b', None, 1), ("3", "a", "b", 1),
+    ]
+    rest = [None] * (len(LOAN_COLUMNS) - 3)
+    schema = ", ".join(f"{c} string" for c in LOAN_COLUMNS) + ", file_id long"
+    copies = duplicate_loan_lines(spark.createDataFrame([(n, a, b, *rest, f) for n, a, b, f in told], schema))
+    copies.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert sorted(map(tuple, copies.collect())) == [(1, "1", 2), (1, "2", 3)]
