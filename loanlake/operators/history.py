@@ -20,6 +20,19 @@ from loanlake.sources.raw import type_loan_lines
 
 STATE_COLUMNS = ENRICHED_COLUMNS + ["source_file_id", "released_at"]
 
+# Lines that one task sorts, at several hundred bytes each.
+LINES_PER_TASK = 200_000
+
+
+def by_loan(rows: DataFrame, lines: int) -> DataFrame:
+    """The rows, about `lines` of them, dealt by LoanNumber, so that a task's memory stays the same as they grow.
+
+    They are dealt before anything sorts them. The session's number of partitions is used where it is enough.
+    """
+    tasks = -(-lines // LINES_PER_TASK)
+    enough = tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition("LoanNumber") if enough else rows.repartition(tasks, "LoanNumber")
+
 
 def raw_line_key() -> Column:
     """The 53 field texts as one comparable value (greater wins; NULL lowest)."""
@@ -39,9 +52,9 @@ def current_lines(raw_lines: DataFrame, manifest: DataFrame) -> DataFrame:
     the winner is known, on one row per loan.
     """
     lines = with_release(raw_lines, manifest)
-    w = Window.partitionBy("LoanNumber").orderBy(
-        F.col("released_at").desc(), F.col("file_id").desc(), raw_line_key().desc()
-    )
+    lines = by_loan(lines, lines.count())
+    # the fields one by one order lines as `raw_line_key` does, without a second copy of each line
+    w = Window.partitionBy("LoanNumber").orderBy(*[F.col(c).desc() for c in ("released_at", "file_id", *LOAN_COLUMNS)])
     return lines.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") == 1).drop("_pos")
 
 
@@ -61,17 +74,19 @@ def current_state_rows(raw_lines: DataFrame, manifest: DataFrame, typed_lookup:
     return rows.select(*ENRICHED_COLUMNS, F.col("file_id").alias("source_file_id"), "released_at")
 
 
-def merge_current_state(state: DataFrame | None, fresh: DataFrame) -> DataFrame:
+def merge_current_state(state: DataFrame | None, fresh: DataFrame, lines: int | None = None) -> DataFrame:
     """Upsert current-state rows of newly delivered files into a current-state table.
 
     The newest file wins per loan; merging a file already merged changes nothing, because
-    the same file yields the same winning row.
+    the same file yields the same winning row. `lines` tells about how many rows both hold,
+    where that is known, so that large tables are dealt over more tasks.
     """
     if state is None:
         return fresh
     both = state.select(*STATE_COLUMNS).withColumn("_new", F.lit(0)).unionByName(
         fresh.select(*STATE_COLUMNS).withColumn("_new", F.lit(1))
     )
+    both = by_loan(both, lines or 0)
     w = Window.partitionBy("LoanNumber").orderBy(
         F.col("released_at").desc(), F.col("source_file_id").desc(), F.col("_new").desc()
     )

@@ -41,7 +41,8 @@ def upsert_files(
     chosen = raw_lines.join(bounded_broadcast(files.select("file_id")), "file_id", "left_semi")
     fresh = H.current_state_rows(chosen, manifest, lookup)
     state = spark.read.parquet(state_path) if state_path else None
-    H.merge_current_state(state, fresh).write.mode("overwrite").parquet(output_path)
+    lines = state.count() + chosen.count() if state else None
+    H.merge_current_state(state, fresh, lines).write.mode("overwrite").parquet(output_path)
     return output_path
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import statistics
 import tempfile
 
@@ -49,6 +50,18 @@ def test_file_by_file_merge_equals_all_at_once(spark, small_dir):
     assert sorted(map(tuple, remerged.collect()), key=str) == expect
 
 
+def test_current_state_takes_more_tasks_as_lines_grow(spark, small_dir, monkeypatch, capsys):
+    raw, manifest = loan_lines(spark, small_dir), loan_manifest(spark, small_dir)
+    expect = sorted(map(tuple, H.current_lines(raw, manifest).collect()), key=str)
+    monkeypatch.setattr(H, "LINES_PER_TASK", -(-raw.count() // 30))
+    lines = H.current_lines(raw, manifest)
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(LoanNumber") == 1
+    assert re.search(r"hashpartitioning\(LoanNumber#[0-9]+L?, 30\)", plan)
+    assert sorted(map(tuple, lines.collect()), key=str) == expect
+
+
 def _components(pairs, nodes):
     parent = {n: n for n in nodes}
 
