@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from loanlake.operators import versions as V
 from loanlake.schemas import ENRICHED_COLUMNS
-from loanlake.session import fresh_dir
+from loanlake.session import fresh_dir, writing_unsorted
 
 DATA_FILE_PATTERN = "part*.parquet"
 # The delivered file of each stored row. The lake's readers and tables don't show it.
@@ -72,7 +72,8 @@ def publish_batches(enriched: DataFrame, lake: str, batch_ids: Iterable[int], ke
         return
     spark = enriched.sparkSession
     start_publish(spark, lake, wanted, keep_days)
-    replace_batches(stored(enriched, "batch_id"), lake, wanted)
+    with writing_unsorted(spark):
+        replace_batches(stored(enriched, "batch_id"), lake, wanted)
     if keep_days:
         V.note(spark, lake, "published", dict.fromkeys(wanted))
 
@@ -141,7 +142,9 @@ def append_load(enriched: DataFrame, lake: str, load: str, held: set[tuple[int,
         known = F.broadcast(rows.sparkSession.createDataFrame(sorted(held), f"batch_id int, {SOURCE} bigint"))
         same = (rows["batch_id"] == known["batch_id"]) & (rows[SOURCE] == known[SOURCE])
         rows = rows.join(known, same, "left_anti")
-    rows.write.mode("append").option("mapreduce.output.basename", f"part-{load}").partitionBy("batch_id").parquet(lake)
+    named = rows.write.mode("append").option("mapreduce.output.basename", f"part-{load}")
+    with writing_unsorted(rows.sparkSession):
+        named.partitionBy("batch_id").parquet(lake)
 
 
 def held_files(spark: SparkSession, lake: str) -> set[tuple[int, int]]:

@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.session import writing_unsorted
+
 KEEP_DAYS = 30
 LOG_SCHEMA = "batch_id int, version string, step string, at timestamp"
 
@@ -64,7 +66,8 @@ def keep_replaced(rows: DataFrame, lake: str, batch_ids: Iterable[int], log: dic
     whole = [b for b in batch_ids if not log.get(b) or log[b][-1].step != "kept"]
     if whole:
         version = uuid.uuid4().hex
-        rows.where(F.col("batch_id").isin(whole)).write.partitionBy("batch_id").parquet(version_path(lake, version))
+        with writing_unsorted(rows.sparkSession):
+            rows.where(F.col("batch_id").isin(whole)).write.partitionBy("batch_id").parquet(version_path(lake, version))
         note(rows.sparkSession, lake, "kept", dict.fromkeys(whole, version))
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +51,26 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
     )
 
 
+# Folders to which one task writes at the same time. Only a task that meets more sorts the rest of its rows.
+OPEN_FOLDERS = 16
+OPEN_FOLDERS_KEY = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write rows to their partition folders as they come.
+
+    Spark sorts each task's rows by folder otherwise. A task that holds a large delivered file would keep
+    all of it in memory or spill it, though its rows go to one folder. The session's setting is put back.
+    """
+    usual = spark.conf.get(OPEN_FOLDERS_KEY)
+    spark.conf.set(OPEN_FOLDERS_KEY, str(max(OPEN_FOLDERS, int(usual))))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FOLDERS_KEY, usual)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; a private one only in a local session that names none.
 

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from loanlake.__main__ import main
@@ -16,6 +17,7 @@ from loanlake.operators import versions as V
 from loanlake.operators.reconcile import file_load_ledger
 from loanlake.plans import ingest as I
 from loanlake.schemas import LOAN_COLUMNS, LOAN_TEXT_SCHEMA
+from loanlake.session import OPEN_FOLDERS_KEY
 from loanlake.sources.csv import read_lookup_csv
 from loanlake.streaming import files as S
 from test_lake_and_streams import HEADER, landing, loan_line, write_file
@@ -217,3 +219,19 @@ def test_commands_report_failure_and_leave_the_lake_alone(spark, landing):
     assert main(["clustered_build", lake, "loans_test", "cli_t", "cli_copy"]) == 0
     assert main(["clustered_refresh", lake, "loans_test", "cli_t", "cli_copy"]) == 0
     assert spark.table("loans_test.cli_copy").count() == 8
+
+
+def test_tasks_write_batches_without_sorting_them(spark, landing, monkeypatch):
+    root, manifest, codes = landing
+    lake, usual, seen = new_lake(), spark.conf.get(OPEN_FOLDERS_KEY), {}
+    write = DataFrameWriter.parquet
+
+    def noting(self, path, *args, **options):
+        seen[path.removeprefix(lake).split("=")[0]] = int(self._spark.conf.get(OPEN_FOLDERS_KEY))
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    for _ in range(2):
+        I.backfill(spark, root, manifest, codes, lake)
+    assert seen[""] > 1 and seen["/_replaced/version"] > 1
+    assert spark.conf.get(OPEN_FOLDERS_KEY) == usual
