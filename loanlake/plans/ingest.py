@@ -23,7 +23,7 @@ from loanlake.operators.enrich import enrich
 from loanlake.operators.quality import header_schema_check, reordered_headers
 from loanlake.operators.reports import industry_breakdown
 from loanlake.schemas import LOAN_COLUMNS, LOAN_FIELDS, LOAN_SCHEMA
-from loanlake.sources.csv import attach_manifest, manifest_paths, read_lookup_csv, scan_text
+from loanlake.sources.csv import attach_manifest, dealt_lines, manifest_paths, read_lookup_csv, scan_text
 
 PROGRAM_BATCHES = range(0, 13)
 
@@ -39,18 +39,22 @@ def typed_files(
     manifest: DataFrame,
     options: dict[str, str] | None = None,
     by_header: bool = False,
+    share_files: bool = False,
 ) -> DataFrame:
     """Typed lines of the manifest's files, tagged with file_id and batch_id.
 
     Fields bind by position. With `by_header`, fields of files whose header has the expected names
-    in another order go where the header says.
+    in another order go where the header says. With `share_files`, several tasks share each file if
+    there are fewer files than cores, which would be idle otherwise.
     """
     paths = manifest_paths(manifest, landing_root)
     if not paths:
         return spark.createDataFrame([], TYPED_FILE_SCHEMA)
     lines = scan_text(spark, paths, LOAN_FIELDS, options)
+    shared = share_files and len(paths) < spark.sparkContext.defaultParallelism
     if not by_header:
-        return apply_types(attach_manifest(lines, manifest), LOAN_FIELDS)
+        tagged = attach_manifest(lines, manifest)
+        return apply_types(dealt_lines(tagged, len(paths)) if shared else tagged, LOAN_FIELDS)
     files = manifest.join(reordered_headers(manifest), "file_id", "left")
     tagged = attach_manifest(lines, files, ["file_id", "batch_id", "field_at"])
     fields = F.array(*[F.col(c) for c in LOAN_COLUMNS])
@@ -58,7 +62,8 @@ def typed_files(
         F.when(F.col("field_at").isNull(), F.col(c)).otherwise(F.get(fields, F.get("field_at", F.lit(i)) - 1)).alias(c)
         for i, c in enumerate(LOAN_COLUMNS)
     ]
-    return apply_types(tagged.select(*placed, "file_id", "batch_id"), LOAN_FIELDS)
+    bound = tagged.select(*placed, "file_id", "batch_id")
+    return apply_types(dealt_lines(bound, len(paths)) if shared else bound, LOAN_FIELDS)
 
 
 def enriched_files(
@@ -68,10 +73,11 @@ def enriched_files(
     lookup_path: str,
     options: dict[str, str] | None = None,
     by_header: bool = False,
+    share_files: bool = False,
 ) -> DataFrame:
     """Enriched rows (46 columns) of the manifest's files, plus file_id and batch_id."""
     lookup = read_lookup_csv(spark, lookup_path)
-    typed = typed_files(spark, landing_root, manifest, options, by_header)
+    typed = typed_files(spark, landing_root, manifest, options, by_header, share_files)
     return enrich(typed, lookup, keep=["file_id", "batch_id"])
 
 
@@ -129,7 +135,8 @@ def publish_batch_files(
     files = manifest.where(F.col("batch_id") == int(batch_id))
     if file_ids is not None:
         files = files.where(F.col("file_id").isin([int(f) for f in file_ids]))
-    L.publish_batch(enriched_files(spark, landing_root, files, lookup_path, options), lake, batch_id)
+    rows = enriched_files(spark, landing_root, files, lookup_path, options, share_files=True)
+    L.publish_batch(rows, lake, batch_id)
 
 
 def check_headers(files: DataFrame) -> None:

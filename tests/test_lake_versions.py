@@ -235,3 +235,13 @@ def test_tasks_write_batches_without_sorting_them(spark, landing, monkeypatch):
         I.backfill(spark, root, manifest, codes, lake)
     assert seen[""] > 1 and seen["/_replaced/version"] > 1
     assert spark.conf.get(OPEN_FOLDERS_KEY) == usual
+
+
+def test_several_tasks_share_a_published_file(spark, landing):
+    root, manifest, codes = landing
+    write_file(f"{root}/landing/b.csv", [loan_line(f"{i:010d}", code="5") for i in range(60)])
+    lake = new_lake()
+    I.publish_batch_files(spark, root, manifest, codes, lake, 1)
+    rows = L.read_lake(spark, lake)
+    assert len(rows.inputFiles()) > 1
+    assert rows.count() == rows.select("LoanNumber").distinct().count() == 60
