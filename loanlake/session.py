@@ -22,7 +22,7 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 # execution coalesces them to the advisory size, so one setting serves small and huge runs;
 # skewed partitions (the hot industry code, the largest lender) are split; file splits stay
 # at a size an executor core reads comfortably. Pass them to the session builder or
-# spark-submit; the library itself does not change session settings.
+# spark-submit; the library itself changes settings only while it writes or starts a stream.
 CLUSTER_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
